@@ -62,10 +62,21 @@ def daily_product_sales(lines: DataFrame, attributes: bool = True) -> DataFrame:
     return dated_lines(lines).groupBy("sku_id", "day").agg(*aggs)
 
 
+def spread_products(products: DataFrame) -> DataFrame:
+    """Hash-spread a product list over the session's shuffle partitions.
+
+    A product list is tiny next to the grid generated from it; left alone, adaptive
+    execution would coalesce it into one partition and the calendar explode would
+    then run in a single task. A repartition to an explicit count is never coalesced.
+    """
+    n = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return products.repartition(n, "sku_id")
+
+
 def product_day_grid(daily: DataFrame) -> DataFrame:
     """Every product of ``daily`` on every date between the first and last day of ``daily``."""
     lo, hi = span_bounds(daily)
-    return daily.select("sku_id").distinct().select("sku_id", explode_days(lo, hi))
+    return spread_products(daily.select("sku_id").distinct()).select("sku_id", explode_days(lo, hi))
 
 
 def dense_panel(daily: DataFrame) -> DataFrame:
@@ -75,13 +86,47 @@ def dense_panel(daily: DataFrame) -> DataFrame:
     return joined.withColumn("qty", F.coalesce(F.col("qty"), F.lit(0)).cast("long"))
 
 
+def quantity_panel(lines: DataFrame) -> DataFrame:
+    """Gap-free panel of units only: (day, sku_id, qty). The input of the feature jobs."""
+    return dense_panel(daily_product_sales(lines, attributes=False)).select("day", "sku_id", "qty")
+
+
+def panel_tail(lines: DataFrame, days: int, attributes: bool = False) -> DataFrame:
+    """The last ``days`` dates of the gap-free panel, for every product of the whole history.
+
+    Features on the last date only need the longest window's rows, so the grid and
+    the daily sums are cut to those dates before any window runs. Products and the
+    calendar's last date still come from all lines, so dormant products keep a row.
+    """
+    dated = dated_lines(lines)
+    lo, hi = span_bounds(dated.select("day"))
+    start = F.greatest(lo, F.date_sub(hi, int(days) - 1))
+    recent = dated.where(F.col("day") >= start)
+    aggs = [F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("qty")]
+    if attributes:
+        aggs += [_earliest("sku").alias("sku"), _earliest("price").alias("price")]
+    daily = recent.groupBy("sku_id", "day").agg(*aggs)
+    products = spread_products(dated.select("sku_id").distinct())
+    grid = products.select("sku_id", explode_days(start, hi))
+    joined = grid.join(daily, ["sku_id", "day"], "left")
+    return joined.withColumn("qty", F.coalesce(F.col("qty"), F.lit(0)).cast("long"))
+
+
 def _carried(value: str):
     by_day = Window.partitionBy("sku_id").orderBy("day")
     past = F.last(value, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    ahead = F.first(value, ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing))
+    # Days before the first value take the first one; a whole-partition frame is
+    # evaluated once per product, unlike a current-to-unbounded-following frame.
+    ahead = F.first(value, ignorenulls=True).over(
+        by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return F.coalesce(past, ahead)
 
 
+def carry_attributes(panel: DataFrame) -> DataFrame:
+    """Fill name and price on days without them from the latest earlier day (else the first)."""
+    return panel.select("day", "sku_id", _carried("sku").alias("sku"), _carried("price").alias("price"), "qty")
+
+
 def daily_sales_panel(lines: DataFrame) -> DataFrame:
     """Gap-free panel: one row per product and date, name and price carried forward.
 
@@ -89,8 +134,7 @@ def daily_sales_panel(lines: DataFrame) -> DataFrame:
     has them. Other days carry the latest earlier value forward; days before the
     first value take the first one.
     """
-    panel = dense_panel(daily_product_sales(lines))
-    return panel.select("day", "sku_id", _carried("sku").alias("sku"), _carried("price").alias("price"), "qty")
+    return carry_attributes(dense_panel(daily_product_sales(lines)))
 
 
 def inference_panel(lines: DataFrame) -> DataFrame:
@@ -123,7 +167,7 @@ def training_panel(lines: DataFrame) -> DataFrame:
     """
     sums = daily_sums_by_price(lines)
     lo, hi = span_bounds(sums)
-    grid = sums.select("sku_id").distinct().select("sku_id", explode_days(lo, hi))
+    grid = spread_products(sums.select("sku_id").distinct()).select("sku_id", explode_days(lo, hi))
     rows = grid.join(sums, ["sku_id", "day"], "left")
     catalog = (clean_lines(lines).select("sku_id", F.col("sku").alias("c_sku"), F.col("price").alias("c_price"))
                .distinct())
@@ -172,7 +216,7 @@ def sold_units_panel(lines: DataFrame, status: DataFrame,
     calendar = observed_calendar(lines)
     lo, hi = span_bounds(calendar)
     # The observed calendar has at most one row per day of the history: safe to broadcast.
-    grid = (sku_catalog(lines).select("sku_id", "sku", "price", explode_days(lo, hi))
+    grid = (spread_products(sku_catalog(lines)).select("sku_id", "sku", "price", explode_days(lo, hi))
             .join(F.broadcast(calendar), "day", "left_semi"))
     sold = sold_units(lines, status, sold_statuses)
     panel = grid.join(sold, ["sku_id", "day"], "left")
