@@ -63,14 +63,18 @@ def daily_product_sales(lines: DataFrame, attributes: bool = True) -> DataFrame:
 
 
 def spread_products(products: DataFrame) -> DataFrame:
-    """Hash-spread a product list over the session's shuffle partitions.
-
-    A product list is tiny next to the grid generated from it; left alone, adaptive
-    execution would coalesce it into one partition and the calendar explode would
-    then run in a single task. A repartition to an explicit count is never coalesced.
+    """Range-partition a product list over the session's shuffle-partition count.
+
+    A product list is tiny next to the grid generated from it and the window
+    functions run over that grid. Adaptive execution would coalesce a hash
+    shuffle of it into one partition (and drops a hash repartition that repeats
+    the partitioning of its input), leaving the explode and the windows to a
+    single task. An explicit range repartition is kept and never coalesced; it
+    still clusters by product, so the per-product windows and grouped fits
+    downstream need no further exchange when the daily sums are broadcast.
     """
     n = int(products.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return products.repartition(n, "sku_id")
+    return products.repartitionByRange(n, "sku_id")
 
 
 def product_day_grid(daily: DataFrame) -> DataFrame:
@@ -224,3 +228,14 @@ def sold_units_panel(lines: DataFrame, status: DataFrame,
         F.date_format("day", "yyyy-MM-dd").alias("day"), "sku_id", "sku", "price",
         F.coalesce(F.col("sold_qty"), F.lit(0)).cast("long").alias("qty"),
     )
+
+
+def last_known_price(lines: DataFrame) -> DataFrame:
+    """Per product, the price the gap-free panel carries on its last date.
+
+    That is the earliest-line price of the product's latest day with a price; one
+    aggregation over the lines, so a forecast run that builds only the last weeks
+    of the panel still prices products that have not sold recently.
+    """
+    daily = daily_product_sales(lines).where(F.col("price").isNotNull())
+    return daily.groupBy("sku_id").agg(F.max(F.struct("day", "price")).getField("price").alias("price"))
