@@ -1,6 +1,6 @@
 -- Revenue, units and distinct orders per date of the whole history.
 WITH l AS (
-    SELECT CAST("timestamp" AS DATE) AS day, order_id, qty, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+    SELECT CAST("timestamp" AS DATE) AS day, order_id, qty, CASE WHEN lower(CAST(price AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE price END AS price
     FROM order_lines WHERE "timestamp" IS NOT NULL
 ),
 agg AS (

@@ -1,7 +1,7 @@
 -- Gap-free product-by-day panel, name and price carried forward.
 WITH l AS (
     SELECT sku_id, CAST("timestamp" AS DATE) AS day, "timestamp" AS ts, order_id, sku,
-           CASE WHEN isnan(price) THEN NULL ELSE price END AS price, qty
+           CASE WHEN lower(CAST(price AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE price END AS price, qty
     FROM order_lines
     WHERE sku_id IS NOT NULL AND "timestamp" IS NOT NULL
 ),

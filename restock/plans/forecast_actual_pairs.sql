@@ -1,5 +1,5 @@
 -- Forecast cells next to the units sold over their horizon.
-WITH fc AS (SELECT sku_id, day, CASE WHEN isnan(pred_7d_q10) THEN NULL ELSE pred_7d_q10 END AS pred_7d_q10, CASE WHEN isnan(pred_14d_q10) THEN NULL ELSE pred_14d_q10 END AS pred_14d_q10, CASE WHEN isnan(pred_21d_q10) THEN NULL ELSE pred_21d_q10 END AS pred_21d_q10, CASE WHEN isnan(pred_7d_q50) THEN NULL ELSE pred_7d_q50 END AS pred_7d_q50, CASE WHEN isnan(pred_14d_q50) THEN NULL ELSE pred_14d_q50 END AS pred_14d_q50, CASE WHEN isnan(pred_21d_q50) THEN NULL ELSE pred_21d_q50 END AS pred_21d_q50, CASE WHEN isnan(pred_7d_q90) THEN NULL ELSE pred_7d_q90 END AS pred_7d_q90, CASE WHEN isnan(pred_14d_q90) THEN NULL ELSE pred_14d_q90 END AS pred_14d_q90, CASE WHEN isnan(pred_21d_q90) THEN NULL ELSE pred_21d_q90 END AS pred_21d_q90 FROM forecast_upload),
+WITH fc AS (SELECT sku_id, day, CASE WHEN lower(CAST(pred_7d_q10 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_7d_q10 END AS pred_7d_q10, CASE WHEN lower(CAST(pred_14d_q10 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_14d_q10 END AS pred_14d_q10, CASE WHEN lower(CAST(pred_21d_q10 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_21d_q10 END AS pred_21d_q10, CASE WHEN lower(CAST(pred_7d_q50 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_7d_q50 END AS pred_7d_q50, CASE WHEN lower(CAST(pred_14d_q50 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_14d_q50 END AS pred_14d_q50, CASE WHEN lower(CAST(pred_21d_q50 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_21d_q50 END AS pred_21d_q50, CASE WHEN lower(CAST(pred_7d_q90 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_7d_q90 END AS pred_7d_q90, CASE WHEN lower(CAST(pred_14d_q90 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_14d_q90 END AS pred_14d_q90, CASE WHEN lower(CAST(pred_21d_q90 AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE pred_21d_q90 END AS pred_21d_q90 FROM forecast_upload),
 daily AS (SELECT sku_id, CAST("timestamp" AS DATE) AS d, SUM(qty) AS u FROM order_lines
            WHERE "timestamp" IS NOT NULL AND sku_id IS NOT NULL GROUP BY ALL),
 lastday AS (SELECT max(CAST("timestamp" AS DATE)) AS hi FROM order_lines WHERE "timestamp" IS NOT NULL),

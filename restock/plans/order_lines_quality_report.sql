@@ -9,7 +9,7 @@ SELECT CAST(loaded_at AS DATE) AS load_day,
        CAST(SUM(CASE WHEN "timestamp" IS NULL THEN copies ELSE 0 END) AS BIGINT) AS null_timestamp,
        CAST(SUM(CASE WHEN sku_id IS NULL THEN copies ELSE 0 END) AS BIGINT) AS null_sku_id,
        CAST(SUM(CASE WHEN sku IS NULL THEN copies ELSE 0 END) AS BIGINT) AS null_sku,
-       CAST(SUM(CASE WHEN price IS NULL OR isnan(price) THEN copies ELSE 0 END) AS BIGINT) AS null_price,
+       CAST(SUM(CASE WHEN price IS NULL OR lower(CAST(price AS VARCHAR)) IN ('nan', '-nan') THEN copies ELSE 0 END) AS BIGINT) AS null_price,
        CAST(SUM(CASE WHEN qty IS NULL THEN copies ELSE 0 END) AS BIGINT) AS null_qty,
        CAST(SUM(CASE WHEN qty <= 0 THEN copies ELSE 0 END) AS BIGINT) AS bad_qty,
        CAST(SUM(copies - 1) AS BIGINT) AS repeated,

@@ -1,6 +1,6 @@
 -- Status-filtered units per catalog entry on every observed order date.
 WITH c AS (
-    SELECT order_id, "timestamp" AS ts, sku_id, sku, CASE WHEN isnan(price) THEN NULL ELSE price END AS price, qty
+    SELECT order_id, "timestamp" AS ts, sku_id, sku, CASE WHEN lower(CAST(price AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE price END AS price, qty
     FROM order_lines
 ),
 calendar AS (SELECT DISTINCT CAST(ts AS DATE) AS day FROM c WHERE ts IS NOT NULL),

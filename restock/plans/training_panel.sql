@@ -1,6 +1,6 @@
 -- Product-by-day panel repeated once per catalog entry of the product.
 WITH c AS (
-    SELECT sku_id, "timestamp" AS ts, sku, CASE WHEN isnan(price) THEN NULL ELSE price END AS price, qty
+    SELECT sku_id, "timestamp" AS ts, sku, CASE WHEN lower(CAST(price AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE price END AS price, qty
     FROM order_lines
 ),
 sums AS (

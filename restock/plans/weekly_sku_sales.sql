@@ -1,6 +1,6 @@
 -- Units and revenue per product per Sunday-labelled week, empty weeks as zero.
 WITH l AS (
-    SELECT sku_id, CAST("timestamp" AS DATE) AS day, qty, CASE WHEN isnan(price) THEN NULL ELSE price END AS price
+    SELECT sku_id, CAST("timestamp" AS DATE) AS day, qty, CASE WHEN lower(CAST(price AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE price END AS price
     FROM order_lines WHERE sku_id IS NOT NULL AND "timestamp" IS NOT NULL
 ),
 wk AS (SELECT sku_id, CAST(day + (6 - ((dayofweek(day) + 6) % 7)) * INTERVAL 1 DAY AS DATE) AS week_end, qty, price FROM l),
