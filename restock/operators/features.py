@@ -85,17 +85,29 @@ def _window(key: str, order: str):
     return Window.partitionBy(key).orderBy(order)
 
 
-def feature_columns(specs: Mapping[str, FeatureSpec | tuple], key: str = "sku_id",
-                    order: str = "day") -> list[Column]:
-    """Window expressions for ``specs``, named by their keys."""
-    specs = as_feature_specs(specs)
-    w = _window(key, order)
+def _lag_arrays(specs: dict[str, FeatureSpec], w) -> dict[str, Column]:
+    """One array of the last L values per column (current row first), L = its longest quantile window."""
     longest: dict[str, int] = {}
     for spec in specs.values():
         if spec.function == "quantile":
             longest[spec.column] = max(longest.get(spec.column, 0), int(spec.days))
-    # One array of the last L values (current row first) per column, shared by every window length.
-    lags = {c: F.array(*[F.lag(c, k).over(w) for k in range(n)]) for c, n in longest.items()}
+    return {c: F.array(*[F.lag(c, k).over(w) for k in range(n)]) for c, n in longest.items()}
+
+
+def _sorted_name(column: str, n: int) -> str:
+    return f"__sorted_{column}_{n}"
+
+
+def feature_columns(specs: Mapping[str, FeatureSpec | tuple], key: str = "sku_id",
+                    order: str = "day") -> list[Column]:
+    """Window expressions for ``specs``, named by their keys (single projection form).
+
+    Means use a sliding frame; quantiles sort a slice of one shared lag array.
+    :func:`add_feature_columns` is the faster two-step form for DataFrames.
+    """
+    specs = as_feature_specs(specs)
+    w = _window(key, order)
+    lags = _lag_arrays(specs, w)
     out = []
     for name, spec in specs.items():
         n = int(spec.days)
@@ -104,12 +116,65 @@ def feature_columns(specs: Mapping[str, FeatureSpec | tuple], key: str = "sku_id
         if spec.function == "avg":
             value = F.avg(spec.column).over(frame)
         else:
-            ordered = F.array_sort(F.slice(lags[spec.column], 1, n))
-            value = sorted_array_quantile(ordered, n, spec.percent / 100.0)
+            value = sorted_array_quantile(F.array_sort(F.slice(lags[spec.column], 1, n)), n, spec.percent / 100.0)
         out.append(F.when(complete, value.cast("double")).alias(name))
     return out
 
 
+def add_feature_columns(df: DataFrame, specs: Mapping[str, FeatureSpec | tuple], key: str = "sku_id",
+                        order: str = "day", targets: Mapping[str, TargetSpec | tuple] | None = None,
+                        complete_only: bool = False) -> DataFrame:
+    """Append feature (and target) columns with one window stage.
+
+    The window stage computes the lag arrays, completeness counts, means and
+    targets; a projection then sorts each (column, window length) slice once and
+    a last projection reads every quantile of that length from the same sorted
+    array, instead of sorting once per quantile. With ``complete_only``, rows
+    lacking any window or target are dropped on the cheap completeness flags,
+    before any sorting.
+    """
+    specs = as_feature_specs(specs)
+    w = _window(key, order)
+    lags = _lag_arrays(specs, w)
+    lag_names = {c: f"__lags_{c}" for c in lags}
+    window_cols = [arr.alias(lag_names[c]) for c, arr in lags.items()]
+    complete_names, sorted_needed = {}, {}
+    for name, spec in specs.items():
+        n = int(spec.days)
+        frame = w.rowsBetween(1 - n, 0)
+        cname = f"__complete_{spec.column}_{n}"
+        if cname not in complete_names.values():
+            window_cols.append((F.count(spec.column).over(frame) == n).alias(cname))
+        complete_names[name] = cname
+        if spec.function == "avg":
+            window_cols.append(F.avg(spec.column).over(frame).cast("double").alias(f"__avg_{name}"))
+        else:
+            sorted_needed[_sorted_name(spec.column, n)] = (spec.column, n)
+    if targets:
+        window_cols += target_columns(targets, key, order)
+    staged = df.select("*", *window_cols)
+    if complete_only:
+        cond = F.lit(True)
+        for cname in set(complete_names.values()):
+            cond = cond & F.col(cname)
+        for tname in (targets or {}):
+            cond = cond & F.col(tname).isNotNull()
+        staged = staged.where(cond)
+    staged = staged.select("*", *[F.array_sort(F.slice(F.col(lag_names[c]), 1, n)).alias(sname)
+                                  for sname, (c, n) in sorted_needed.items()])
+    finals = []
+    for name, spec in specs.items():
+        n = int(spec.days)
+        if spec.function == "avg":
+            value = F.col(f"__avg_{name}")
+        else:
+            value = sorted_array_quantile(F.col(_sorted_name(spec.column, n)), n, spec.percent / 100.0)
+        finals.append(F.when(F.col(complete_names[name]), value.cast("double")).alias(name))
+    target_names = list(targets or {})
+    keep = [c for c in staged.columns if not c.startswith("__") and c not in target_names]
+    return staged.select(*keep, *finals, *target_names)
+
+
 def target_columns(specs: Mapping[str, TargetSpec | tuple], key: str = "sku_id", order: str = "day") -> list[Column]:
     """Forward sums over rows t+1 .. t+N; NULL when fewer than N rows follow."""
     w = _window(key, order)
@@ -140,10 +205,7 @@ def add_features(panel: DataFrame, specs: Mapping[str, FeatureSpec | tuple] | No
                  key: str = "sku_id", order: str = "day") -> DataFrame:
     """Append feature and target columns to ``panel`` in one window stage."""
     specs = default_feature_specs() if specs is None else specs
-    cols = feature_columns(specs, key, order)
-    if targets:
-        cols += target_columns(targets, key, order)
-    return panel.select("*", *cols)
+    return add_feature_columns(panel, specs, key, order, targets)
 
 
 def rolling_mean(panel: DataFrame, days: int = 7, column: str = "qty") -> DataFrame:
@@ -172,7 +234,7 @@ def lagged_sum(panel: DataFrame, days: int = 3, column: str = "qty") -> DataFram
 def feature_set(panel: DataFrame, specs: Mapping[str, FeatureSpec | tuple] | None = None) -> DataFrame:
     """Panel key, qty and the (default twelve) rolling features."""
     specs = default_feature_specs() if specs is None else as_feature_specs(specs)
-    return panel.select("sku_id", "day", "qty", *feature_columns(specs))
+    return add_feature_columns(panel.select("sku_id", "day", "qty"), specs)
 
 
 def training_set(panel: DataFrame, specs: Mapping[str, FeatureSpec | tuple] | None = None,
@@ -185,5 +247,5 @@ def training_set(panel: DataFrame, specs: Mapping[str, FeatureSpec | tuple] | No
     """
     specs = default_feature_specs() if specs is None else as_feature_specs(specs)
     targets = default_target_specs() if targets is None else as_target_specs(targets)
-    out = panel.select("sku_id", "day", *keep, "qty", *feature_columns(specs), *target_columns(targets))
-    return out.dropna(subset=[*specs, *targets])
+    return add_feature_columns(panel.select("sku_id", "day", *keep, "qty"), specs, targets=targets,
+                               complete_only=True)

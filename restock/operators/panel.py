@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.columns import SOLD_STATUSES
@@ -90,6 +90,16 @@ def dense_panel(daily: DataFrame) -> DataFrame:
     return joined.withColumn("qty", F.coalesce(F.col("qty"), F.lit(0)).cast("long"))
 
 
+def last_ready_day(lines: DataFrame, longest_horizon: int = 21) -> Column:
+    """Latest date with all forward targets on the gap-free panel: last date minus the longest horizon.
+
+    Every product of the panel spans the same calendar, so this holds for all of
+    them; computed from the line dates alone, without the feature windows.
+    """
+    _, hi = span_bounds(dated_lines(lines).select("day"))
+    return F.date_sub(hi, int(longest_horizon))
+
+
 def quantity_panel(lines: DataFrame) -> DataFrame:
     """Gap-free panel of units only: (day, sku_id, qty). The input of the feature jobs."""
     return dense_panel(daily_product_sales(lines, attributes=False)).select("day", "sku_id", "qty")

@@ -46,8 +46,10 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, tables_dir: str, test_days: int = 30) -> DataFrame:
     """Trailing holdout of model-ready rows."""
-    ready = features.training_set(_panel(spark, tables_dir))
-    return split.holdout_split(ready, test_days).select("sku_id", "day", "split")
+    lines = read_table(spark, tables_dir, "order_lines")
+    ready = features.training_set(panel.quantity_panel(lines))
+    return split.holdout_split(ready, test_days, last_day=panel.last_ready_day(lines)).select(
+        "sku_id", "day", "split")
 
 
 def date_split(spark: SparkSession, tables_dir: str, cutoff: str = "2024-10-01") -> DataFrame:
