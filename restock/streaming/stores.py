@@ -82,8 +82,9 @@ class _VersionedStore:
         if self.has_batch(batch_id):
             return False
         name = f"{VERSION}{batch_id:015d}-{uuid.uuid4().hex[:8]}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").partitionBy(
-            self.partition_col).parquet(f"{self.path}/{name}")
+        # Cluster rows by partition value first: one file per partition instead of one per task.
+        out = df.select(*self.schema.fieldNames()).repartition(self.partition_col)
+        out.write.mode("errorifexists").partitionBy(self.partition_col).parquet(f"{self.path}/{name}")
         return True
 
 
