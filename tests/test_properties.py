@@ -39,3 +39,17 @@ def test_features_ignore_row_order_and_partitioning(spark, rows):
     a = features.feature_set(panel.quantity_panel(lines))
     b = features.feature_set(panel.quantity_panel(lines.orderBy(F.rand(7)).repartition(3)))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line, min_size=1, max_size=30), st.lists(line, min_size=1, max_size=10))
+def test_features_ignore_later_rows(spark, rows, later):
+    """Lines dated after the history leave the features of every earlier date unchanged."""
+    last = max(d for _, d, _ in rows)
+    shifted = [(sku, last + 1 + d, qty) for sku, d, qty in later]
+    skus = {s for s, _, _ in rows}
+    before = features.feature_set(panel.quantity_panel(to_lines(spark, rows)))
+    after = features.feature_set(panel.quantity_panel(to_lines(spark, rows + [(s, last, 0) for s in skus] + shifted)))
+    cutoff = (START + dt.timedelta(days=last)).date()
+    old = after.where(F.col("day") <= F.lit(cutoff)).where(F.col("sku_id").isin(list(skus)))
+    assert before.exceptAll(old).count() == 0 and old.exceptAll(before).count() == 0
