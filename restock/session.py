@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,3 +87,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package's modules to the executors, once per application.
+
+    Jobs that run Python inside tasks call this first, so executors need only
+    Python with NumPy, pandas and PyArrow, not an installed copy of the package.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped_to:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="restock-modules-")) / f"restock-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for module in sorted(package.rglob("*.py")):
+            bundle.write(module, module.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _shipped_to.add(context.applicationId)
