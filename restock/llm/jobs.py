@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import mixing, simhash
+from restock.llm import embedding_dedup, mixing, neighbours, simhash
 from restock.sources.tables import read_table
 
 
@@ -18,3 +18,14 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: four-word shingles, at most four bits apart."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all others."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(embeddings, embeddings.where("vec_id % 100 = 0"), neighbours=10, factor=1.2)
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return embedding_dedup.similar_vectors(read_table(spark, tables_dir, "embeddings"), similarity=0.95)
