@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import embedding_dedup, mixing, neighbours, simhash
+from restock.llm import embedding_dedup, mixing, neighbours, simhash, toxicity
+from restock.llm.splits import is_held_out
 from restock.sources.tables import read_table
 
+TOXIC_FROM = 0.3
+
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in a mix whose weights lift the small sources."""
@@ -29,3 +32,16 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     return embedding_dedup.similar_vectors(read_table(spark, tables_dir, "embeddings"), similarity=0.95)
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """The model learned from all labelled documents that aren't held out."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity(documents, labels.where(~is_held_out()))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document's whole text; from a score of 0.3 a document counts as toxic."""
+    score = toxicity.toxicity(toxicity_model(spark, tables_dir))
+    return (read_table(spark, tables_dir, "documents").select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
