@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import embedding_dedup, mixing, neighbours, simhash, toxicity
+from restock.llm import bpe, embedding_dedup, language, mixing, neighbours, simhash, token_counts, toxicity
 from restock.llm.splits import is_held_out
+from restock.llm.tokenizer_file import WordTokenizer
+from restock.session import ship_package
 from restock.sources.tables import read_table
 
 TOXIC_FROM = 0.3
@@ -45,3 +47,33 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = toxicity.toxicity(toxicity_model(spark, tables_dir))
     return (read_table(spark, tables_dir, "documents").select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``doc_id``, ``source`` and ``n_tokens`` of every document by greedy longest match."""
+    ship_package(spark)
+    count = token_counts.token_count(F.col("text"), WordTokenizer.read())
+    return read_table(spark, tables_dir, "documents").select("doc_id", "source", count.alias("n_tokens"))
+
+
+def document_encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the text decoded from them."""
+    ship_package(spark)
+    tokenizer = WordTokenizer.read()
+    ids = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), tokenizer).alias("ids"))
+    both = ids.withColumn("decoded", bpe.decoded(F.col("ids"), tokenizer))
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> language.LanguageModel:
+    """The model learned from the documents that aren't held out."""
+    return language.fit_language(read_table(spark, tables_dir, "documents").where(~is_held_out()))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document's whole text and the share of its words in it."""
+    found = language.language(language_model(spark, tables_dir))
+    return (read_table(spark, tables_dir, "documents").select("doc_id", is_held_out().alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))

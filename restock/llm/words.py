@@ -17,7 +17,7 @@ def letter_words(text: str | None) -> list[str]:
 class WordCache(dict):
     """A dict that computes missing values; it is emptied when full, so memory stays bounded."""
 
-    def __init__(self, compute: Callable, limit: int = 200_000):
+    def __init__(self, compute: Callable, limit: int = 400_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -27,3 +27,14 @@ class WordCache(dict):
             self.clear()
         value = self[word] = self.compute(word)
         return value
+
+
+_kept: dict[str, WordCache] = {}
+
+
+def kept_cache(model_key: str, compute: Callable) -> WordCache:
+    """The cache of a model in this worker process, kept from task to task; one model's at a time."""
+    if model_key not in _kept:
+        _kept.clear()
+        _kept[model_key] = WordCache(compute)
+    return _kept[model_key]
