@@ -13,11 +13,12 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm.tokenizer_file import WORDS, WordTokenizer, byte_letters
 from restock.llm.words import kept_cache
+from restock.session import ship_package
 
 
 class WordEncoder:
@@ -74,6 +75,7 @@ class WordEncoder:
 
 def encoded(text: Column, tokenizer: WordTokenizer) -> Column:
     """The token ids of whole texts (array<int>); a null or empty text has none. No special tokens are added."""
+    ship_package(SparkSession.active())
     encoder = WordEncoder(tokenizer)
 
     @F.arrow_udf("array<int>")
@@ -92,6 +94,7 @@ def decoded(ids: Column, tokenizer: WordTokenizer) -> Column:
 
     Unknown ids are passed over.
     """
+    ship_package(SparkSession.active())
     names = {number: token for token, number in (tokenizer.vocabulary | tokenizer.special).items()}
 
     @F.arrow_udf("string")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import bpe, embedding_dedup, language, mixing, neighbours, simhash, token_counts, toxicity
+from restock.llm import bpe, embedding_dedup, language, mixing, neighbours, simhash, token_counts, toxicity, url_filter
 from restock.llm.splits import is_held_out
 from restock.llm.tokenizer_file import WordTokenizer
-from restock.session import ship_package
 from restock.sources.tables import read_table
 
 TOXIC_FROM = 0.3
+URL_RULES = [url_filter.Rule("allow", "org/"), url_filter.Rule("block", "example.org/es/"),
+             url_filter.Rule("block", "example.org/en/1"), url_filter.Rule("allow", "com/fr/"),
+             url_filter.Rule("block", "com/de/")]
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,14 +53,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``doc_id``, ``source`` and ``n_tokens`` of every document by greedy longest match."""
-    ship_package(spark)
     count = token_counts.token_count(F.col("text"), WordTokenizer.read())
     return read_table(spark, tables_dir, "documents").select("doc_id", "source", count.alias("n_tokens"))
 
 
 def document_encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    ship_package(spark)
     tokenizer = WordTokenizer.read()
     ids = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), tokenizer).alias("ids"))
     both = ids.withColumn("decoded", bpe.decoded(F.col("ids"), tokenizer))
@@ -77,3 +77,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = language.language(language_model(spark, tables_dir))
     return (read_table(spark, tables_dir, "documents").select("doc_id", is_held_out().alias("held_out"), found.alias("found"))
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block for every page, by the URL rules and, where none fits, by trees fitted to them."""
+    return url_filter.judge(read_table(spark, tables_dir, "pages"), URL_RULES)

@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections import deque
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm.tokenizer_file import WordTokenizer
 from restock.llm.words import WordCache
+from restock.session import ship_package
 
 ROOT, NOWHERE = 0, -1
 
@@ -84,6 +85,7 @@ def token_count(text: Column, tokenizer: WordTokenizer) -> Column:
 
     A word that the vocabulary can't spell counts as one unknown token, and so does a special token.
     """
+    ship_package(SparkSession.active())
     automaton = LongestMatch(vocabulary_letters(tokenizer))
 
     def length(chunk: str) -> int:
