@@ -17,7 +17,7 @@ def letter_words(text: str | None) -> list[str]:
 class WordCache(dict):
     """A dict that computes missing values; it is emptied when full, so memory stays bounded."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 250_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
