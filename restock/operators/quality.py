@@ -111,7 +111,7 @@ def stock_requests_validation(requests: DataFrame, forecasts: DataFrame,
         .alias("bad_level"),
         F.col("known").isNull().alias("unknown_sku"),
         F.coalesce(F.col("stock") < 0, F.lit(False)).alias("negative_stock"),
-        (F.col("rows_for_sku") > 1).alias("repeated_sku"),
+        F.coalesce(F.col("rows_for_sku") > 1, F.lit(False)).alias("repeated_sku"),
     )
     any_flag = (F.col("bad_horizon") | F.col("bad_level") | F.col("unknown_sku") | F.col("negative_stock")
                 | F.col("repeated_sku"))

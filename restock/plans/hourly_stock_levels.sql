@@ -1,14 +1,9 @@
--- Per product and hour of counting: lowest, highest and last stock, readings at most 48 hours late.
+-- Per product and hour of counting: lowest, highest and last stock, each reading once and at most 48 hours late.
 WITH h AS (
     SELECT *, date_trunc('hour', read_at) AS hour_start FROM stock_readings
     WHERE stock IS NOT NULL AND arrived_at - read_at <= INTERVAL 48 HOUR
-),
-l AS (
-    SELECT sku_id, hour_start, stock,
-           row_number() OVER (PARTITION BY sku_id, hour_start ORDER BY read_at DESC, reading_id DESC, stock DESC) AS rn
-    FROM h
+    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY arrived_at, stock, sku_id, read_at) = 1
 )
-SELECT h.sku_id, CAST(h.hour_start AS TIMESTAMP) AS hour_start, min(h.stock) AS min_stock, max(h.stock) AS max_stock,
-       any_value(l.stock) AS last_stock, CAST(count(DISTINCT h.reading_id) AS BIGINT) AS n_readings
-FROM h JOIN l ON l.sku_id = h.sku_id AND l.hour_start = h.hour_start AND l.rn = 1
-GROUP BY h.sku_id, h.hour_start
+SELECT sku_id, CAST(hour_start AS TIMESTAMP) AS hour_start, min(stock) AS min_stock, max(stock) AS max_stock,
+       arg_max(stock, (read_at, reading_id)) AS last_stock, count(*) AS n_readings
+FROM h GROUP BY sku_id, hour_start

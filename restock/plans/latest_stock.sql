@@ -2,7 +2,7 @@
 WITH r AS (SELECT * FROM stock_readings WHERE stock IS NOT NULL),
 b AS (
     SELECT sku_id, reading_id, read_at, stock,
-           row_number() OVER (PARTITION BY sku_id ORDER BY read_at DESC, reading_id DESC, stock DESC) AS rn
+           row_number() OVER (PARTITION BY sku_id ORDER BY read_at DESC, reading_id DESC, arrived_at, stock) AS rn
     FROM r
 ),
 n AS (SELECT sku_id, count(DISTINCT reading_id) AS n_readings FROM r GROUP BY sku_id)

@@ -18,11 +18,7 @@ from restock.session import work_path
 from restock.sources import snapshots
 from restock.sources.tables import FORECASTS, read_table
 from restock.streaming import ingest, panel, status, stock
-from restock.streaming.stock import counted_readings, hourly_levels
-
-
-def _stream_input(name: str) -> str:
-    return f"{name}.parquet"
+from restock.streaming.sources import table_files
 
 
 def load_forecast_upload(upload: DataFrame, table: str) -> DataFrame:
@@ -70,8 +66,8 @@ def order_status_latest(spark: SparkSession, tables_dir: str, store: str | None
 def daily_panel_incremental(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stream the order lines into the stored daily table and return it."""
     store = store or work_path(spark, "daily_panel_incremental")
-    query = panel.start_panel_stream(spark, tables_dir, f"{store}/table", f"{store}/checkpoint",
-                                     pattern=_stream_input("order_lines"))
+    folder, pattern = table_files(spark, tables_dir, "order_lines")
+    query = panel.start_panel_stream(spark, folder, f"{store}/table", f"{store}/checkpoint", pattern=pattern)
     query.awaitTermination()
     return panel.stored_panel(spark, f"{store}/table").select("sku_id", "day", "qty", "n_lines", "last_loaded_at")
 
@@ -79,8 +75,8 @@ def daily_panel_incremental(spark: SparkSession, tables_dir: str, store: str | N
 def stock_readings_dedup(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stream the stock readings into a log holding each reading once."""
     store = store or work_path(spark, "stock_readings_dedup")
-    query = stock.start_dedup_stream(spark, tables_dir, f"{store}/log", f"{store}/checkpoint",
-                                     pattern=_stream_input("stock_readings"))
+    folder, pattern = table_files(spark, tables_dir, "stock_readings")
+    query = stock.start_dedup_stream(spark, folder, f"{store}/log", f"{store}/checkpoint", pattern=pattern)
     query.awaitTermination()
     return stock.deduplicated_readings(spark, f"{store}/log")
 
@@ -88,28 +84,19 @@ def stock_readings_dedup(spark: SparkSession, tables_dir: str, store: str | None
 def latest_stock(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Stream the stock readings into the latest-stock-per-product table."""
     store = store or work_path(spark, "latest_stock")
-    query = stock.start_latest_stock_stream(spark, tables_dir, f"{store}/table", f"{store}/checkpoint",
-                                            pattern=_stream_input("stock_readings"))
+    folder, pattern = table_files(spark, tables_dir, "stock_readings")
+    query = stock.start_latest_stock_stream(spark, folder, f"{store}/table", f"{store}/checkpoint", pattern=pattern)
     query.awaitTermination()
     return stock.latest_stock(spark, f"{store}/table")
 
 
 def hourly_stock_levels(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Hourly stock levels: hours the stream has finalised, plus the hours still open.
-
-    The stream appends an hour once the watermark passes its end. Hours after the
-    final watermark are not final yet; they are computed from the same readings
-    with the same rules, so the result covers every hour with a counted reading.
-    """
+    """Stream the stock readings into hourly levels: the hours that are final, and those still open so far."""
     store = store or work_path(spark, "hourly_stock_levels")
-    query = stock.start_hourly_levels_stream(spark, tables_dir, f"{store}/log", f"{store}/checkpoint",
-                                             pattern=_stream_input("stock_readings"))
+    folder, pattern = table_files(spark, tables_dir, "stock_readings")
+    query = stock.start_hourly_levels_stream(spark, folder, store, f"{store}/checkpoint", pattern=pattern)
     query.awaitTermination()
-    final = stock.final_hourly_levels(spark, f"{store}/log")
-    readings = counted_readings(read_table(spark, tables_dir, "stock_readings"))
-    computed = hourly_levels(readings)
-    open_hours = computed.join(final.select("sku_id", "hour_start"), ["sku_id", "hour_start"], "left_anti")
-    return final.unionByName(open_hours)
+    return stock.hourly_levels_so_far(spark, store)
 
 
 def stock_monitor(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -119,7 +106,27 @@ def stock_monitor(spark: SparkSession, tables_dir: str, store: str | None = None
     def forecasts() -> DataFrame:
         return latest_forecast_per_sku(read_table(spark, tables_dir, "forecast_upload"))
 
-    query = stock.start_stock_monitor(spark, tables_dir, forecasts, f"{store}/out", f"{store}/checkpoint",
-                                      pattern=_stream_input("stock_readings"), trigger={"availableNow": True})
+    folder, pattern = table_files(spark, tables_dir, "stock_readings")
+    query = stock.start_stock_monitor(spark, folder, forecasts, f"{store}/out", f"{store}/checkpoint", pattern=pattern, trigger={"availableNow": True})
     query.awaitTermination()
     return stock.stock_checks(spark, f"{store}/out")
+
+
+def stock_alerts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """The alerts of the stock check: each arriving reading that won't cover the coming week, once.
+
+    A product's forecast is that of its latest uploaded day; of several uploads for
+    that day the largest value counts.
+    """
+    store = store or work_path(spark, "stock_alerts")
+    folder, pattern = table_files(spark, tables_dir, "stock_readings")
+
+    def forecasts() -> DataFrame:
+        upload = read_table(spark, tables_dir, "forecast_upload").withColumn("pred_7d_q10", nan_to_null(F.col("pred_7d_q10")))
+        per_day = upload.groupBy("sku_id", "day").agg(F.max("pred_7d_q10").alias("pred_7d_q10"))
+        return per_day.groupBy("sku_id").agg(F.max_by("pred_7d_q10", "day").alias("pred_7d_q10"))
+
+    query = stock.start_stock_monitor(spark, folder, forecasts, f"{store}/out", f"{store}/checkpoint", pattern=pattern,
+                                      trigger={"availableNow": True})
+    query.awaitTermination()
+    return stock.stock_checks(spark, f"{store}/out", alerts_only=True).drop("low_stock")

@@ -12,6 +12,7 @@ caller gives no path) lives under the folder the cluster names in
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 import zipfile
@@ -53,13 +54,19 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a fresh local one only if none is configured."""
+    """Return the session's checkpoint folder.
+
+    Where none is configured, a local master gets a fresh temporary one; a cluster
+    raises, since its machines don't share theirs.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not re.match(r"local(\[[^\]]*\])?$", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="restock-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 FIELDS = ["order_id", "timestamp", "sku_id", "sku", "price", "qty"]
 # Day-first date with one consistent separator, optional time; and the ISO form.
-DAY_FIRST = r"^(\d{1,2})([./-])(\d{1,2})\2(\d{4})(?:\s+(\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
-ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DAY_FIRST = r"^(\d{1,2})([./-])(\d{1,2})\2(\d{4})(?:\s+(\d{1,2}):([0-5]\d)(?::([0-5]\d))?)?$"
+ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
 WHOLE = r"^[+-]?\d+$"
 WHOLE_OR_DOT_ZERO = r"^[+-]?\d+(\.0+)?$"
 DECIMAL = r"^[+-]?(\d+([.,]\d*)?|[.,]\d+)$"
-LONG_DIGITS = 18
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
@@ -39,7 +39,7 @@ def _int_part(part: Column) -> Column:
 
 def parse_timestamp(raw: Column) -> Column:
     """Day-first or ISO timestamp text to ``timestamp_ntz``; NULL when not one of the forms or impossible."""
-    text = F.trim(raw)
+    text = F.btrim(raw, F.lit(WHITE_SPACE))
     first = text.rlike(DAY_FIRST)
     iso = text.rlike(ISO)
 
@@ -56,24 +56,23 @@ def parse_timestamp(raw: Column) -> Column:
 
 
 def parse_whole(raw: Column, allow_dot_zero: bool = False) -> Column:
-    """Whole-number text to ``bigint`` (sign kept); NULL when not a whole number or too long."""
-    text = F.trim(raw)
+    """Whole-number text to ``bigint`` (sign kept); NULL when not a whole number or beyond ``bigint``."""
+    text = F.btrim(raw, F.lit(WHITE_SPACE))
     pattern = WHOLE_OR_DOT_ZERO if allow_dot_zero else WHOLE
     digits = F.regexp_replace(text, r"\.0+$", "") if allow_dot_zero else text
-    fits = F.length(F.regexp_replace(digits, r"^[+-]", "")) <= LONG_DIGITS
-    return F.when(text.rlike(pattern) & fits, digits.cast("long"))
+    return F.when(text.rlike(pattern), digits.try_cast("long"))
 
 
 def parse_decimal(raw: Column) -> Column:
     """Number text with a decimal point or comma to ``double``; NULL otherwise."""
-    text = F.trim(raw)
+    text = F.btrim(raw, F.lit(WHITE_SPACE))
     return F.when(text.rlike(DECIMAL), F.regexp_replace(text, ",", ".").cast("double"))
 
 
 def is_header(rows: DataFrame) -> Column:
     cond = F.lit(True)
     for name in FIELDS:
-        cond = cond & (F.trim(F.col(name)) == F.lit(name))
+        cond = cond & (F.btrim(F.col(name), F.lit(WHITE_SPACE)) == F.lit(name))
     return F.coalesce(cond, F.lit(False))
 
 
@@ -83,7 +82,7 @@ def parse_feed(rows: DataFrame) -> DataFrame:
     Header lines are dropped; copies of a (file_name, line_no) collapse to one row.
     """
     data = rows.where(~is_header(rows)).dropDuplicates(["file_name", "line_no"])
-    empty_order = F.coalesce(F.trim(F.col("order_id")) == "", F.lit(True))
+    empty_order = F.coalesce(F.btrim(F.col("order_id"), F.lit(WHITE_SPACE)) == "", F.lit(True))
     typed = data.select(
         "file_name", "line_no",
         F.when(~empty_order, parse_whole(F.col("order_id"))).alias("order_id"),

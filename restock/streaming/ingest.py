@@ -41,14 +41,15 @@ def ingest_feed(rows: DataFrame, lines_path: str, quarantine_path: str, batch_id
     quarantine_log = AppendLog(spark, quarantine_path, QUARANTINE, "file_day")
     if batch_id is None:
         batch_id = max(lines_log.next_batch_id(), quarantine_log.next_batch_id())
-    parsed = feed.parse_feed(rows).withColumn("file_day", feed.file_day(F.col("file_name"))).persist()
+    day = feed.file_day(F.col("file_name"))
+    parsed = feed.parse_feed(rows).withColumn("file_day", day).persist()
     try:
         days = touched_partitions(parsed, "file_day")
         keys = ["file_name", "line_no"]
-        good = feed.parsed_lines(parsed).join(parsed.select(*keys, "file_day"), keys)
+        good = feed.parsed_lines(parsed).withColumn("file_day", day)
         seen = lines_log.read(before_batch=batch_id, partitions=days).select(*keys)
         lines_log.write(good.join(seen, keys, "left_anti"), batch_id)
-        bad = feed.quarantined(parsed).join(parsed.select(*keys, "file_day"), keys)
+        bad = feed.quarantined(parsed).withColumn("file_day", day)
         seen_bad = quarantine_log.read(before_batch=batch_id, partitions=days).select(*keys)
         quarantine_log.write(bad.join(seen_bad, keys, "left_anti"), batch_id)
     finally:

@@ -2,7 +2,7 @@
 
 Status rows are history: an order gets a new row each time its status changes,
 and rows can arrive late. Each merge folds a batch of status rows into a table
-keyed by order_id (hash-bucketed, so a batch rewrites only the buckets of the
+keyed by order_id (in blocks of neighbouring ids, so a batch rewrites only the blocks of the
 orders it carries). The newest status wins by changed_at, ties going to the
 larger status_id, so a late older row never replaces a newer one.
 """
@@ -27,11 +27,19 @@ STATUS_TABLE = T.StructType([
 ])
 
 
+ORDER_BLOCK = 1_000_000
+
+
+def order_block():
+    """Partition of an order: its id divided by ``ORDER_BLOCK``, so a batch of recent orders touches few partitions."""
+    return F.floor(F.col("order_id") / F.lit(ORDER_BLOCK)).cast("int")
+
+
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, STATUS_TABLE, "bucket")
 
 
-def merge_status(updates: DataFrame, path: str, batch_id: int | None = None, buckets: int = 16) -> int:
+def merge_status(updates: DataFrame, path: str, batch_id: int | None = None) -> int:
     """Fold status rows into the table at ``path``; returns the batch id used.
 
     Rows with a NULL status are ignored. Passing the same ``batch_id`` again
@@ -45,7 +53,7 @@ def merge_status(updates: DataFrame, path: str, batch_id: int | None = None, buc
     known = updates.where(F.col("status_id").isNotNull() & F.col("order_id").isNotNull())
     incoming = (known.groupBy("order_id")
                 .agg(F.max(F.struct("changed_at", "status_id")).alias("new"), F.count(F.lit(1)).alias("n_new"))
-                .withColumn("bucket", F.pmod(F.xxhash64("order_id"), F.lit(int(buckets))).cast("int"))
+                .withColumn("bucket", order_block())
                 .persist())
     try:
         parts = touched_partitions(incoming, "bucket")
@@ -58,7 +66,7 @@ def merge_status(updates: DataFrame, path: str, batch_id: int | None = None, buc
         table.write(merged.select(
             "order_id", best.getField("status_id").alias("status_id"), best.getField("changed_at").alias("changed_at"),
             (F.coalesce("n_new", F.lit(0)) + F.coalesce("n_old", F.lit(0))).cast("long").alias("n_rows"),
-            F.pmod(F.xxhash64("order_id"), F.lit(int(buckets))).cast("int").alias("bucket")), batch_id)
+            order_block().alias("bucket")), batch_id)
     finally:
         incoming.unpersist()
     return batch_id

@@ -26,6 +26,7 @@ from restock.streaming.stores import AppendLog, KeyedTable, touched_partitions
 
 READINGS_LOG = T.StructType([*STOCK_READINGS.fields, T.StructField("id_block", T.LongType())])
 ID_BLOCK = 1_000_000
+SKU_BLOCK = 100_000
 
 LATEST_STOCK = T.StructType([
     T.StructField("sku_id", T.LongType()),
@@ -60,6 +61,11 @@ STOCK_CHECKS = T.StructType([
 LATE_LIMIT_HOURS = 48
 
 
+def sku_block():
+    """Partition of a product in the latest-stock table: its id divided by ``SKU_BLOCK``."""
+    return F.floor(F.col("sku_id") / F.lit(SKU_BLOCK)).cast("int")
+
+
 def id_block(reading_id=None):
     """Partition of a reading in the de-duplication logs: its id divided by ``ID_BLOCK``."""
     col = F.col("reading_id") if reading_id is None else reading_id
@@ -67,8 +73,8 @@ def id_block(reading_id=None):
 
 
 def first_copies(readings: DataFrame, key: tuple[str, ...] = ("reading_id",)) -> DataFrame:
-    """One row per ``key``: the copy that arrived first (ties: smallest values, NULL first)."""
-    values = [c for c in ("arrived_at", "sku_id", "read_at", "stock", "reading_id") if c not in key]
+    """One row per ``key``: the copy that arrived first (ties: smallest stock, product and time, NULL first)."""
+    values = [c for c in ("arrived_at", "stock", "sku_id", "read_at", "reading_id") if c not in key]
     best = readings.groupBy(*key).agg(F.min(F.struct(*values)).alias("r"))
     out = best.select(*key, *[F.col(f"r.{c}").alias(c) for c in values])
     return out.select(*STOCK_READINGS.fieldNames()).withColumn("id_block", id_block())
@@ -117,13 +123,14 @@ def deduplicated_readings(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def start_latest_stock_stream(spark: SparkSession, folder: str, store_path: str, checkpoint_path: str,
-                              pattern: str | None = None, buckets: int = 16,
+                              pattern: str | None = None,
                               max_files_per_trigger: int | None = None,
                               trigger: dict | None = None) -> StreamingQuery:
     """Upsert the latest count per product; a late reading never replaces a newer one.
 
-    The table is keyed by sku_id in ``buckets`` hash buckets; a batch rewrites only
-    the buckets of the products it carries.
+    Of rows with the same product, time and reading id the first to arrive stays, then
+    the smaller stock. The table is keyed by sku_id in blocks of neighbouring ids, so it
+    has more blocks as products are added; a batch rewrites only those it touches.
     """
     seen = AppendLog(spark, f"{store_path}/_seen", READINGS_LOG, "id_block")
     table = KeyedTable(spark, f"{store_path}/latest", LATEST_STOCK, "bucket")
@@ -135,10 +142,14 @@ def start_latest_stock_stream(spark: SparkSession, folder: str, store_path: str,
         # Readings new to each product, for the distinct count; the latest reading is a
         # max, which repeated copies cannot change.
         fresh = new_readings(counted, seen, batch_id, key=("sku_id", "reading_id"))
-        best = counted.groupBy("sku_id").agg(F.max(F.struct("read_at", "reading_id", "stock")).alias("best"))
+        arrived = -F.unix_micros(F.col("arrived_at").cast("timestamp"))
+        best = (counted.groupBy("sku_id")
+                .agg(F.max(F.struct("read_at", "reading_id", arrived.alias("early"), (-F.col("stock")).alias("low"), "stock"))
+                     .alias("best"))
+                .withColumn("best", F.struct("best.read_at", "best.reading_id", "best.stock")))
         counts = fresh.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n_new"))
         agg = (best.join(counts, "sku_id", "left")
-               .withColumn("bucket", F.pmod(F.xxhash64("sku_id"), F.lit(int(buckets))).cast("int"))
+               .withColumn("bucket", sku_block())
                .persist())
         parts = touched_partitions(agg, "bucket")
         if parts:
@@ -146,12 +157,13 @@ def start_latest_stock_stream(spark: SparkSession, folder: str, store_path: str,
                 "sku_id", F.struct("read_at", "reading_id", "stock").alias("held"),
                 F.col("n_readings").alias("n_held"))
             merged = agg.drop("bucket").join(current, "sku_id", "full_outer")
-            latest = F.greatest("best", "held")
+            newer = F.struct("best.read_at", "best.reading_id") > F.struct("held.read_at", "held.reading_id")
+            latest = F.when(F.col("held").isNull() | newer, F.col("best")).otherwise(F.col("held"))
             table.write(merged.select(
                 "sku_id", latest.getField("reading_id").alias("reading_id"),
                 latest.getField("read_at").alias("read_at"), latest.getField("stock").alias("stock"),
                 (F.coalesce("n_new", F.lit(0)) + F.coalesce("n_held", F.lit(0))).cast("long").alias("n_readings"),
-                F.pmod(F.xxhash64("sku_id"), F.lit(int(buckets))).cast("int").alias("bucket")), batch_id)
+                sku_block().alias("bucket")), batch_id)
         agg.unpersist()
         fresh.unpersist()
 
@@ -170,53 +182,53 @@ def counted_readings(readings: DataFrame, late_limit_hours: int = LATE_LIMIT_HOU
     return readings.where(F.col("stock").isNotNull() & late)
 
 
-def _hourly_aggregates():
-    return [F.min("stock").alias("min_stock"), F.max("stock").alias("max_stock"),
-            F.max(F.struct("read_at", "reading_id", "stock")).getField("stock").alias("last_stock"),
-            F.size(F.collect_set("reading_id")).cast("long").alias("n_readings")]
+def hourly_levels(readings: DataFrame) -> DataFrame:
+    """Per product and hour of read_at: lowest, highest and last stock, and the number of readings; each reading is one row."""
+    hour = F.date_trunc("hour", "read_at").cast("timestamp_ntz").alias("hour_start")
+    return readings.groupBy("sku_id", hour).agg(
+        F.min("stock").alias("min_stock"), F.max("stock").alias("max_stock"),
+        F.max(F.struct("read_at", "reading_id", "stock")).getField("stock").alias("last_stock"),
+        F.count("*").alias("n_readings"))
 
 
-def hourly_levels(readings: DataFrame, hour_col: str = "hour_start") -> DataFrame:
-    """Per product and hour of read_at: lowest, highest and last stock, and distinct readings.
-
-    Every aggregate ignores repeated copies of a reading, so no prior de-duplication is needed.
-    """
-    hour = F.date_trunc("hour", "read_at").cast("timestamp_ntz").alias(hour_col)
-    return readings.groupBy("sku_id", hour).agg(*_hourly_aggregates())
+def _final_before(readings: DataFrame, late_limit_hours: int = LATE_LIMIT_HOURS):
+    """Readings taken before this time belong to hours that no counted reading can join any more."""
+    newest = readings.agg(F.max("arrived_at")).scalar()
+    return F.date_trunc("hour", newest - F.expr(f"INTERVAL {int(late_limit_hours)} HOURS")).cast("timestamp_ntz")
 
 
-def start_hourly_levels_stream(spark: SparkSession, folder: str, log_path: str, checkpoint_path: str,
+def start_hourly_levels_stream(spark: SparkSession, folder: str, store_path: str, checkpoint_path: str,
                                pattern: str | None = None, late_limit_hours: int = LATE_LIMIT_HOURS,
                                max_files_per_trigger: int | None = None,
                                trigger: dict | None = None) -> StreamingQuery:
-    """Event-time hourly windows on read_at, appended once final.
-
-    Readings more than ``late_limit_hours`` late are dropped. The watermark, on the
-    hour of reading, trails the latest one by the same limit, so no counted reading
-    is ever behind it while the stream is read in arrival order; it bounds the
-    state of the open windows. Repeated copies of a reading leave every aggregate
-    unchanged. The watermark needs an instant, so read_at is taken in the session
-    time zone, which should be UTC (the recommended setting) for hours to align
-    with the stored wall-clock times.
+    """Append each hour's levels per product once the hour is final.
+
+    Readings more than ``late_limit_hours`` late are dropped, and each reading counts
+    once, as it first arrived. As readings come in order of arrival, an hour is final
+    when one has arrived that long after its end.
     """
-    log = AppendLog(spark, log_path, HOURLY_LEVELS, "hour_day")
-    events = (counted_readings(_readings_stream(spark, folder, pattern, max_files_per_trigger), late_limit_hours)
-              .withColumn("event_hour", F.date_trunc("hour", F.col("read_at").cast("timestamp")))
-              .withWatermark("event_hour", f"{int(late_limit_hours)} hours"))
-    windows = events.groupBy(F.window("event_hour", "1 hour"), "sku_id").agg(
-        *_hourly_aggregates(), F.min("read_at").alias("first_read_at"))
+    seen = AppendLog(spark, f"{store_path}/seen", READINGS_LOG, "id_block")
+    log = AppendLog(spark, f"{store_path}/final", HOURLY_LEVELS, "hour_day")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        out = df.select("sku_id", F.date_trunc("hour", "first_read_at").cast("timestamp_ntz").alias("hour_start"),
-                        "min_stock", "max_stock", "last_stock", "n_readings")
-        log.write(out.withColumn("hour_day", F.to_date("hour_start")), batch_id)
+        new_readings(counted_readings(df, late_limit_hours), seen, batch_id).unpersist()
+        before, now = seen.read(before_batch=batch_id), seen.read(before_batch=batch_id + 1)
+        newly_final = now.where((F.col("read_at") < _final_before(now, late_limit_hours))
+                                & F.coalesce(F.col("read_at") >= _final_before(before, late_limit_hours), F.lit(True)))
+        log.write(hourly_levels(newly_final).withColumn("hour_day", F.to_date("hour_start")), batch_id)
 
-    return (windows.writeStream.outputMode("append").foreachBatch(handle)
+    return (_readings_stream(spark, folder, pattern, max_files_per_trigger).writeStream.foreachBatch(handle)
             .option("checkpointLocation", checkpoint_path).trigger(**run_trigger(trigger)).start())
 
 
-def final_hourly_levels(spark: SparkSession, log_path: str) -> DataFrame:
-    return AppendLog(spark, log_path, HOURLY_LEVELS, "hour_day").read().drop("hour_day")
+def final_hourly_levels(spark: SparkSession, store_path: str) -> DataFrame:
+    return AppendLog(spark, f"{store_path}/final", HOURLY_LEVELS, "hour_day").read().drop("hour_day")
+
+
+def hourly_levels_so_far(spark: SparkSession, store_path: str) -> DataFrame:
+    """The final hours, and those still open as far as their readings have arrived."""
+    seen = AppendLog(spark, f"{store_path}/seen", READINGS_LOG, "id_block").read()
+    return final_hourly_levels(spark, store_path).union(hourly_levels(seen.where(F.col("read_at") >= _final_before(seen))))
 
 
 def start_stock_monitor(spark: SparkSession, folder: str, forecasts_source, out_path: str, checkpoint_path: str,

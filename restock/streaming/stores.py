@@ -32,6 +32,11 @@ def _hadoop(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def _folder_value(value) -> str:
+    """A partition value as its folder spells it."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
 class _VersionedStore:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_col: str):
         self.spark = spark
@@ -82,8 +87,8 @@ class _VersionedStore:
         if self.has_batch(batch_id):
             return False
         name = f"{VERSION}{batch_id:015d}-{uuid.uuid4().hex[:8]}"
-        # Cluster rows by partition value first: one file per partition instead of one per task.
-        out = df.select(*self.schema.fieldNames()).repartition(self.partition_col)
+        # Cluster rows by partition value, so that a small partition is one file; Spark splits large ones.
+        out = df.select(*self.schema.fieldNames()).hint("rebalance", self.partition_col)
         out.write.mode("errorifexists").partitionBy(self.partition_col).parquet(f"{self.path}/{name}")
         return True
 
@@ -92,7 +97,7 @@ class AppendLog(_VersionedStore):
     """Rows added batch by batch; the table is the union of all complete versions."""
 
     def read(self, before_batch: int | None = None, partitions: Iterable | None = None) -> DataFrame:
-        wanted = None if partitions is None else {str(p) for p in partitions}
+        wanted = None if partitions is None else {_folder_value(p) for p in partitions}
         paths = []
         for batch, name in self.versions():
             if before_batch is not None and batch >= before_batch:
@@ -107,7 +112,7 @@ class KeyedTable(_VersionedStore):
     """A table whose partitions are replaced by later versions; readers see the latest of each."""
 
     def _latest_paths(self, before_batch: int | None, partitions: Iterable | None) -> list[str]:
-        wanted = None if partitions is None else {str(p) for p in partitions}
+        wanted = None if partitions is None else {_folder_value(p) for p in partitions}
         latest: dict[str, str] = {}
         for batch, name in self.versions():
             if before_batch is not None and batch >= before_batch:

@@ -177,3 +177,35 @@ def test_stores_ignore_interrupted_versions(spark, scratch):
     snapshots.publish(spark.range(3), table)
     os.makedirs(os.path.join(table, "version=999999999999999-dead"))
     assert snapshots.read_latest(spark, table).count() == 3
+
+
+STREAM_JOBS = {"daily_panel_incremental": "order_lines", "stock_readings_dedup": "stock_readings", "latest_stock": "stock_readings",
+               "hourly_stock_levels": "stock_readings", "stock_monitor": "stock_readings", "stock_alerts": "stock_readings"}
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, scratch, data_root, job):
+    single, parts = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "parts")
+    for name in {STREAM_JOBS[job], "forecast_upload"}:
+        spark.read.parquet(f"{single}/{name}.parquet").repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    run = getattr(loading, job)
+    expected = run(spark, single)
+    assert expected.count() > 0
+    found = run(spark, parts)
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+
+
+def test_feed_rules_and_files_without_a_date(spark, scratch):
+    # Made-up export lines, some of them broken on purpose.
+    rows = [("extra.csv", 1, "9223372036854775807", "\t31.12.2024 07:02:59 ", "\t12", "a", " 1,5", "2.0"),
+            ("extra.csv", 2, "1", "31.12.2024 07:02:60", "12", "a", "1", "2"),
+            ("extra.csv", 3, "92233720368547758070", "31.12.2024", "12", "a", "1", "2"),
+            ("extra.csv", 4, "", "31.12.2024", "0000000000000000000012", "a", "1", "2")]
+    feed_rows = spark.createDataFrame(rows, "file_name string, line_no long, order_id string, timestamp string, "
+                                            "sku_id string, sku string, price string, qty string")
+    lines, bad = os.path.join(scratch, "lines"), os.path.join(scratch, "bad")
+    for _ in range(2):
+        ingest.ingest_feed(feed_rows, lines, bad)
+    assert rows_of(ingest.ingested_lines(spark, lines), "line_no", "order_id", "sku_id", "price", "qty") == [
+        (1, 9223372036854775807, 12, 1.5, 2), (4, None, 12, 1.0, 2)]
+    assert rows_of(ingest.quarantine(spark, bad), "line_no", "reason") == [(2, "bad_timestamp"), (3, "bad_order_id")]
