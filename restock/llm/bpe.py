@@ -13,6 +13,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,13 +96,18 @@ def decoded(ids: Column, tokenizer: WordTokenizer) -> Column:
     Unknown ids are passed over.
     """
     ship_package(SparkSession.active())
-    names = {number: token for token, number in (tokenizer.vocabulary | tokenizer.special).items()}
+    tokens = {number: token for token, number in (tokenizer.vocabulary | tokenizer.special).items()}
+    names = [tokens.get(number) for number in range(max(tokens) + 1)]
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        texts = []
-        for row in rows:
-            texts.append(" ".join(filter(None, map(names.get, row.values.to_pylist()))) if row.is_valid else None)
-        return pa.array(texts, pa.string())
+        strings = pa.array(names, pa.string())
+        numbers = rows.flatten().fill_null(-1).to_numpy()
+        known = (numbers >= 0) & (numbers < len(names))
+        known[known] = strings.is_valid().to_numpy(zero_copy_only=False)[numbers[known]]
+        ends = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
+        kept = np.concatenate([[0], np.cumsum(known)])[ends].astype(np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(kept, strings.take(pa.array(numbers[known]))), " ")
+        return pc.if_else(rows.is_valid(), joined, pa.scalar(None, pa.string()))
 
     return decode(ids)

@@ -165,6 +165,12 @@ def test_encoding_equals_the_library_and_round_trips(spark):
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
 
 
+def test_decoding_passes_over_unknown_ids(spark):
+    rows = spark.createDataFrame([(1, [0, 999_999, -5, None, 1]), (2, None), (3, []), (4, [2])], "n int, ids array<int>")
+    found = rows.orderBy("n").select(bpe.decoded(F.col("ids"), WordTokenizer.read())).collect()
+    assert [row[0] for row in found] == ["! \"", None, "", "#"]
+
+
 def greedy_count(letters, vocabulary):
     count = at = 0
     while at < len(letters):
