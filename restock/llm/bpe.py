@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm.tokenizer_file import WORDS, WordTokenizer, byte_letters
-from restock.llm.words import kept_cache
+from restock.llm.words import WordCache, kept_cache
 from restock.session import ship_package
 
 
@@ -32,6 +32,8 @@ class WordEncoder:
         self.merged = [ids[a + b] for a, b in tokenizer.merges]
         self.letters = [ids[letter] for _, letter in sorted(byte_letters().items())]
         self.last_letters = [ids[letter + tokenizer.word_end] for _, letter in sorted(byte_letters().items())]
+        # The same word stands in many chunks, with other signs around it.
+        self.known_words = WordCache(self.encode_word, limit=150_000)
 
     def merge(self, symbols: list[int]) -> list[int]:
         """Apply the merges to a word's symbols until none is left.
@@ -61,17 +63,18 @@ class WordEncoder:
                 heappush(queue, rank << 32 | leading)
         return [symbol for symbol in symbols if symbol >= 0]
 
-    def encode(self, chunk: str) -> list[int]:
-        """Token ids of a chunk without white space, or of a special token."""
+    def encode_word(self, word: str) -> bytes:
+        """Token ids of a word, as the bytes of 32-bit numbers."""
+        spelt = word.encode()
+        symbols = [self.letters[byte] for byte in spelt]
+        symbols[-1] = self.last_letters[spelt[-1]]
+        return array("i", self.merge(symbols)).tobytes()
+
+    def encode(self, chunk: str) -> bytes:
+        """Token ids of a chunk without white space, or of a special token, as the bytes of 32-bit numbers."""
         if chunk in self.tokenizer.special:
-            return [self.tokenizer.special[chunk]]
-        found = []
-        for word in WORDS.findall(chunk):
-            spelt = word.encode()
-            symbols = [self.letters[byte] for byte in spelt]
-            symbols[-1] = self.last_letters[spelt[-1]]
-            found += self.merge(symbols)
-        return found
+            return array("i", [self.tokenizer.special[chunk]]).tobytes()
+        return b"".join(map(self.known_words.__getitem__, WORDS.findall(chunk)))
 
 
 def encoded(text: Column, tokenizer: WordTokenizer) -> Column:
@@ -81,7 +84,7 @@ def encoded(text: Column, tokenizer: WordTokenizer) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        known = kept_cache(tokenizer.key, lambda chunk: array("i", encoder.encode(chunk)).tobytes())
+        known = kept_cache(tokenizer.key, encoder.encode)
         rows = [b"".join(map(known.__getitem__, tokenizer.chunks(text.as_py()))) for text in texts]
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
