@@ -72,8 +72,8 @@ class WordEncoder:
 
     def encode(self, chunk: str) -> bytes:
         """Token ids of a chunk without white space, or of a special token, as the bytes of 32-bit numbers."""
-        if chunk in self.tokenizer.special:
-            return array("i", [self.tokenizer.special[chunk]]).tobytes()
+        if chunk[0] == " ":
+            return array("i", [self.tokenizer.special[chunk[1:]]]).tobytes()
         return b"".join(map(self.known_words.__getitem__, WORDS.findall(chunk)))
 
 

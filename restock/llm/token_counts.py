@@ -89,7 +89,7 @@ def token_count(text: Column, tokenizer: WordTokenizer) -> Column:
     automaton = LongestMatch(vocabulary_letters(tokenizer))
 
     def length(chunk: str) -> int:
-        if chunk in tokenizer.special:
+        if chunk[0] == " ":  # a special token
             return 1
         return sum(1 if (n := automaton.count(word)) is None else n for word in tokenizer.words(chunk))
 

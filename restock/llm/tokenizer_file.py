@@ -58,12 +58,15 @@ class WordTokenizer:
         return byte_letters()
 
     def chunks(self, text: str | None) -> list[str]:
-        """A text's pieces between white space, normalized; special tokens stand as they are, as pieces of their own."""
+        """A text's pieces between white space, normalized.
+
+        Special tokens are pieces of their own, led by a space: other pieces may come to look like them in lower case.
+        """
         if not text:
             return []
         if self.special and any(token in text for token in self.special):
             parts = self._special_pattern.split(text)
-            return [chunk for i, part in enumerate(parts) for chunk in ([part] if i % 2 else self._plain_chunks(part))]
+            return [chunk for i, part in enumerate(parts) for chunk in ([" " + part] if i % 2 else self._plain_chunks(part))]
         return self._plain_chunks(text)
 
     def _plain_chunks(self, text: str) -> list[str]:

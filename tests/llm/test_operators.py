@@ -151,7 +151,7 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch):
 
 
 ODD_TEXTS = ["", "  ", None, "Hello's WORLD it'll 12345 ½²", "x\u0301é ΣΟΦΟΣ İstanbul", "\x1c\x1d a\x1fb \x85 q\xa0z",
-             "a<|endoftext|>B <|startoftext|> c<|END|>", "你好 😀👍🏽 \u200b x", "a" * 20_000, "don'T we'VE 'S"]
+             "a<|endoftext|>B <|startoftext|> c<|END|>", "a <|ENDOFTEXT|> <|EndOfText|>b", "你好 😀👍🏽 \u200b x", "a" * 20_000, "don'T we'VE 'S"]
 
 
 def test_encoding_equals_the_library_and_round_trips(spark):
