@@ -21,47 +21,49 @@ from restock.llm.tokenizer_file import WORDS, WordTokenizer, byte_letters
 from restock.llm.words import WordCache, kept_cache
 from restock.session import ship_package
 
+CHUNKS_KEPT = 400_000  # about 90 MB a worker process
+
 
 class WordEncoder:
     """Token ids of the chunks of a text under a tokenizer's merges."""
 
     def __init__(self, tokenizer: WordTokenizer):
-        self.tokenizer = tokenizer
+        self.key, self.special = tokenizer.key, tokenizer.special
         ids = tokenizer.vocabulary
-        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(tokenizer.merges)}
+        # A merge's rank fills the high bits of its queue entries, its place in the word the low ones.
+        self.ranks = {(ids[a], ids[b]): rank << 32 for rank, (a, b) in enumerate(tokenizer.merges)}
         self.merged = [ids[a + b] for a, b in tokenizer.merges]
         self.letters = [ids[letter] for _, letter in sorted(byte_letters().items())]
         self.last_letters = [ids[letter + tokenizer.word_end] for _, letter in sorted(byte_letters().items())]
-        # The same word stands in many chunks, with other signs around it.
-        self.known_words = WordCache(self.encode_word, limit=150_000)
-
-    def merge(self, symbols: list[int]) -> list[int]:
-        """Apply the merges to a word's symbols until none is left.
-
-        A queue entry is a merge's rank in the high bits and its place in the word in the low ones.
-        """
-        rank_of, count = self.ranks.get, len(symbols)
-        queue = [rank << 32 | at for at, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
-        if not queue:
-            return symbols
-        after, before = list(range(1, count + 1)), list(range(-1, count - 1))
+
+    def merge(self, symbols: list[int | None]) -> list[int]:
+        """Apply the merges to a word's symbols until none is left."""
+        rank_of, merged, count = self.ranks.get, self.merged, len(symbols)
+        # The rank that each symbol and the next one merge with now; queue entries that differ from it are stale.
+        ranks = [*map(rank_of, zip(symbols, symbols[1:])), None]
+        queue = [rank + at for at, rank in enumerate(ranks) if rank is not None]
         heapify(queue)
+        after, before = [*range(1, count + 1)], [*range(-1, count - 1)]
         while queue:
             entry = heappop(queue)
-            rank, at = entry >> 32, entry & 0xFFFFFFFF
+            at = entry & 0xFFFFFFFF
+            if ranks[at] != entry - at:
+                continue
             other = after[at]
-            if other == count or rank_of((symbols[at], symbols[other])) != rank:
-                continue  # one of the two symbols has been merged since
-            symbols[at] = new = self.merged[rank]
-            symbols[other] = -1
+            symbols[at] = new = merged[entry >> 32]
+            symbols[other] = ranks[other] = ranks[at] = None
             after[at] = following = after[other]
             if following != count:
                 before[following] = at
-                if (rank := rank_of((new, symbols[following]))) is not None:
-                    heappush(queue, rank << 32 | at)
-            if (leading := before[at]) >= 0 and (rank := rank_of((symbols[leading], new))) is not None:
-                heappush(queue, rank << 32 | leading)
-        return [symbol for symbol in symbols if symbol >= 0]
+                ranks[at] = rank = rank_of((new, symbols[following]))
+                if rank is not None:
+                    heappush(queue, rank + at)
+            leading = before[at]
+            if leading >= 0:
+                ranks[leading] = rank = rank_of((symbols[leading], new))
+                if rank is not None:
+                    heappush(queue, rank + leading)
+        return [symbol for symbol in symbols if symbol is not None]
 
     def encode_word(self, word: str) -> bytes:
         """Token ids of a word, as the bytes of 32-bit numbers."""
@@ -71,10 +73,18 @@ class WordEncoder:
         return array("i", self.merge(symbols)).tobytes()
 
     def encode(self, chunk: str) -> bytes:
-        """Token ids of a chunk without white space, or of a special token, as the bytes of 32-bit numbers."""
+        """Token ids of one of a text's chunks, as the bytes of 32-bit numbers."""
         if chunk[0] == " ":
-            return array("i", [self.tokenizer.special[chunk[1:]]]).tobytes()
-        return b"".join(map(self.known_words.__getitem__, WORDS.findall(chunk)))
+            return array("i", [self.special[chunk[1:]]]).tobytes()
+        words = WORDS.findall(chunk)
+        if len(words) == 1:
+            return self.encode_word(words[0])
+        # The same word stands in many chunks, with other signs around it, and as a chunk of its own.
+        return b"".join(map(self.known().__getitem__, words))
+
+    def known(self) -> WordCache:
+        """The ids of chunks met before in this worker process."""
+        return kept_cache(self.key, self.encode, CHUNKS_KEPT)
 
 
 def encoded(text: Column, tokenizer: WordTokenizer) -> Column:
@@ -84,7 +94,7 @@ def encoded(text: Column, tokenizer: WordTokenizer) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        known = kept_cache(tokenizer.key, encoder.encode)
+        known = encoder.known()
         rows = [b"".join(map(known.__getitem__, tokenizer.chunks(text.as_py()))) for text in texts]
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))

@@ -15,26 +15,35 @@ def letter_words(text: str | None) -> list[str]:
 
 
 class WordCache(dict):
-    """A dict that computes missing values; it is emptied when full, so memory stays bounded."""
+    """A dict that computes missing values and holds ``limit`` of them at most.
+
+    Once half full it starts afresh and keeps the values so far aside. Those asked for
+    again move back, so common words stay while rare ones go.
+    """
 
     def __init__(self, compute: Callable, limit: int = 250_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
+        self.older: dict = {}
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
-        value = self[word] = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        self[word] = value
         return value
 
 
 _kept: dict[str, WordCache] = {}
 
 
-def kept_cache(model_key: str, compute: Callable) -> WordCache:
+def kept_cache(model_key: str, compute: Callable, limit: int = 250_000) -> WordCache:
     """The cache of a model in this worker process, kept from task to task; one model's at a time."""
     if model_key not in _kept:
         _kept.clear()
-        _kept[model_key] = WordCache(compute)
+        _kept[model_key] = WordCache(compute, limit)
     return _kept[model_key]
