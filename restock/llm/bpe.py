@@ -22,6 +22,7 @@ from restock.llm.words import WordCache, kept_cache
 from restock.session import ship_package
 
 CHUNKS_KEPT = 400_000  # about 90 MB a worker process
+ROWS_AT_ONCE = 500
 
 
 class WordEncoder:
@@ -112,15 +113,21 @@ def decoded(ids: Column, tokenizer: WordTokenizer) -> Column:
     tokens = {number: token for token, number in (tokenizer.vocabulary | tokenizer.special).items()}
     names = [tokens.get(number) for number in range(max(tokens) + 1)]
 
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        strings = pa.array(names, pa.string())
+    strings = pa.array(names, pa.string())
+    in_use = strings.is_valid().to_numpy(zero_copy_only=False)
+
+    def joined(rows: pa.Array) -> pa.Array:
         numbers = rows.flatten().fill_null(-1).to_numpy()
         known = (numbers >= 0) & (numbers < len(names))
-        known[known] = strings.is_valid().to_numpy(zero_copy_only=False)[numbers[known]]
+        known[known] = in_use[numbers[known]]
         ends = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
         kept = np.concatenate([[0], np.cumsum(known)])[ends].astype(np.int32)
-        joined = pc.binary_join(pa.ListArray.from_arrays(kept, strings.take(pa.array(numbers[known]))), " ")
-        return pc.if_else(rows.is_valid(), joined, pa.scalar(None, pa.string()))
+        texts = pc.binary_join(pa.ListArray.from_arrays(kept, strings.take(pa.array(numbers[known]))), " ")
+        return pc.if_else(rows.is_valid(), texts, pa.scalar(None, pa.string()))
+
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        # A few rows at a time, since each token takes many bytes on the way.
+        return pa.concat_arrays([joined(rows.slice(at, ROWS_AT_ONCE)) for at in range(0, max(len(rows), 1), ROWS_AT_ONCE)])
 
     return decode(ids)
