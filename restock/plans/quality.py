@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import quality
+from restock.session import work_path
+from restock.sources import snapshots
 from restock.sources.tables import read_table
 
 
-def order_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct order lines with their copy counts."""
-    return quality.order_lines_dedup(read_table(spark, tables_dir, "order_lines"))
+def order_lines_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Publish the distinct order lines, with their copy counts, as a new version of ``table``."""
+    table = table or work_path(spark, "order_lines_dedup")
+    version = snapshots.publish(quality.order_lines_dedup(read_table(spark, tables_dir, "order_lines")), table)
+    return snapshots.read_version(spark, table, version)
 
 
 def order_lines_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

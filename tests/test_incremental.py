@@ -11,7 +11,7 @@ import os
 import pytest
 
 from restock.functions.columns import forecast_columns
-from restock.plans import loading
+from restock.plans import loading, quality
 from restock.sources import feed, snapshots
 from restock.sources.tables import ORDER_FEED, ORDER_LINES, ORDER_STATUS, STOCK_READINGS
 from restock.streaming import ingest, panel, status, stock
@@ -209,3 +209,15 @@ def test_feed_rules_and_files_without_a_date(spark, scratch):
     assert rows_of(ingest.ingested_lines(spark, lines), "line_no", "order_id", "sku_id", "price", "qty") == [
         (1, 9223372036854775807, 12, 1.5, 2), (4, None, 12, 1.0, 2)]
     assert rows_of(ingest.quarantine(spark, bad), "line_no", "reason") == [(2, "bad_timestamp"), (3, "bad_order_id")]
+
+
+def test_deduplicated_order_lines_are_stored(spark, scratch):
+    schema = "order_id long, timestamp timestamp_ntz, sku_id long, sku string, price double, qty long, loaded_at timestamp_ntz"
+    day = dt.datetime(2024, 5, 1)
+    rows = [(1, day, 7, "Tea", float("nan"), 2, day)] * 3 + [(1, day, 7, "tea", None, 2, day)] * 2 + [(None, None, None, None, None, None, day)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/order_lines.parquet")
+    for _ in range(2):  # a second run replaces the table's content
+        quality.order_lines_dedup(spark, scratch, f"{scratch}/distinct")
+        stored = snapshots.read_latest(spark, f"{scratch}/distinct")
+        assert {(r.sku, r.copies) for r in stored.collect()} == {("Tea", 3), ("tea", 2), (None, 1)}
+        assert stored.count() == 3
