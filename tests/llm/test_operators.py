@@ -208,6 +208,19 @@ def test_toxicity_finds_held_out_insults(spark):
     assert docs.where(toxicity.toxicity(untaught) >= 0.3).count() == 0
 
 
+def test_every_letter_sequence_keeps_its_own_ratio(spark):
+    random = np.random.default_rng(3)
+    letters = [chr(0x4e00 + i) for i in range(3000)]
+    texts = ["".join(random.choice(letters, 400)) for _ in range(1500)]
+    docs = documents(spark, list(enumerate(texts))).repartition(8)
+    model = toxicity.fit_toxicity(docs, spark.range(1500).selectExpr("id AS doc_id", "int(id % 2) AS toxic"), sample_rows=20)
+    sequences = {text[i:i + 5] for text in texts for i in range(396)}
+    assert len(model.ratios.hashes) > len(sequences) > 500_000
+    signs = [np.sign(model.ratios.of([text[i:i + 5] for i in range(396)])) for text in texts[:40]]
+    assert all((sign == (1 if i % 2 else -1)).mean() > 0.99 for i, sign in enumerate(signs))
+    assert np.isnan(model.ratios.of(["".join(random.choice(letters, 5)) for _ in range(1000)])).all()
+
+
 LANGUAGES = {"en": "the and with this from they would there about which",
              "de": "der und nicht auch werden eine über wird sich noch",
              "fr": "les dans une pour avec cette être mais tout où"}
