@@ -1,24 +1,26 @@
-"""Mixing sources to target weights by Pfair scheduling.
-
-Each source's rows form blocks of equal size. A source of weight w may place its
-k-th block (from 0) from slot floor(k / w) on and must have placed it by slot
-ceil((k + 1) / w); every slot takes, of the blocks that may be placed, the one due
-first. With weights that sum to one no block is ever late, so at any slot a source
-has had its share to within less than one block.
-
-Weights are whole numbers of slots in a period of fixed length, so the schedule of
-one period is the schedule of all: it is worked out once, from the weights alone, and
-joined to the numbered blocks.
+"""Mixing sources to target weights by nested even sequences.
+
+Each source's rows form blocks of equal size, and every block takes a slot of the mix.
+The sources are leaves of a Huffman tree of their weights. At each fork the slots are dealt
+to the two sides as evenly as whole slots allow: of the first m, the one side has m times
+its share, rounded. A block's slot follows from its number by the forks above its source, so
+nothing repeats or is rounded to a period, and blocks are placed independently of each other.
+
+At any slot a source has had its share by the exact weights to within less than two blocks,
+however many sources and rows there are: each fork adds half a block at most, of which a
+source bears its part of the fork's weight, and in a Huffman tree these parts add up to less
+than 3.4.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-SLOTS = 1000
+STRETCH_BLOCKS = 1000
 BUCKET_ROWS = 20_000
+WHOLE = 10 ** 15  # shares at a fork are whole numbers of this
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
@@ -26,47 +28,45 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.7) -> DataFrame:
     return docs.groupBy("source").agg(F.pow(F.count("*"), F.lit(exponent)).alias("weight"))
 
 
-def period_schedule(weights: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """One period of the mix: for each ``source`` its number ``id`` and ``calendar``, the slots of its blocks.
+def source_forks(weights: DataFrame) -> DataFrame:
+    """For each ``source`` its number ``id`` and ``forks``, from the source to the root of the tree.
 
-    Weights are scaled to ``slots``; fractions go to the largest remainders, and every
-    source gets a slot at least. Fails when there are more than ``slots / 2`` sources,
-    since such a period could not follow the weights. Sources whose weight is null, NaN
-    or not positive are left out; repeated sources add up.
+    A fork has the ``share`` of its lighter side and whether the source is on it. Sources whose
+    weight is null, NaN, infinite or not positive are left out; repeated sources add up.
     """
-    usable = weights.where("weight > 0 AND NOT isnan(weight)").groupBy("source").agg(F.sum("weight").alias("weight"))
-    listed = usable.agg(F.sort_array(F.collect_list(F.struct("weight", "source")), asc=False).alias("listed"))
-    checked = listed.where(f"""
-        CASE WHEN size(listed) > {slots // 2} THEN raise_error('more sources than half the slots of a period')
-        ELSE size(listed) > 0 END""")
-    totals = checked.selectExpr("listed", "aggregate(listed, 0D, (sum, x) -> sum + x.weight) AS total")
-    shares = totals.selectExpr(f"""
-        transform(transform(listed, x -> struct(x.source, x.weight / total * ({slots} - size(listed)) AS part)),
-                  (x, i) -> struct(floor(x.part) - x.part AS remainder, i AS id, int(floor(x.part)) AS whole,
-                                   x.source AS source)) AS shares""")
-    # A slot for each, the whole part of its share in the rest, and one more for the largest remainders.
-    ranked = shares.selectExpr("sort_array(shares) AS shares",
-                               f"{slots} - size(shares) - aggregate(shares, 0, (sum, x) -> sum + x.whole) AS spare")
-    sources = ranked.selectExpr("""
-        transform(shares, (x, i) -> struct(x.source AS source, 1 + x.whole + int(i < spare) AS blocks)) AS sources""")
-    # The state holds how many blocks each source has placed; each step places one more.
-    placed = sources.selectExpr("sources", f"""
-        aggregate(sequence(0, {slots - 1}),
-            struct(transform(sources, x -> 0) AS placed, cast(array() AS array<int>) AS chosen),
-            (state, slot) -> transform(
-                array(array_min(filter(transform(sources, (x, i) -> CASE
-                    WHEN state.placed[i] < x.blocks AND floor(state.placed[i] * {slots} / x.blocks) <= slot
-                    THEN struct(int(ceil((state.placed[i] + 1) * {slots} / x.blocks)) AS due, i AS id) END),
-                    x -> x IS NOT NULL)).id),
-                id -> struct(transform(state.placed, (n, i) -> n + int(i = id)) AS placed,
-                             array_append(state.chosen, id) AS chosen))[0]).chosen AS chosen""")
-    calendars = placed.selectExpr(f"""
-        inline(transform(sources, (x, i) -> struct(
-            x.source AS source, i AS id, filter(sequence(0, {slots - 1}), slot -> chosen[slot] = i) AS calendar)))""")
-    return calendars
-
-
-def mix_positions(docs: DataFrame, weights: DataFrame, block_rows: int = 8, slots: int = SLOTS) -> DataFrame:
+    usable = (weights.where("weight > 0 AND weight < double('infinity')")
+              .groupBy("source").agg(F.sum("weight").alias("weight")))
+    listed = usable.agg(F.sort_array(F.collect_list(F.struct("weight", "source"))).alias("listed"))
+    share = f"greatest(1L, bigint(round(g[2 * p].weight / (g[2 * p].weight + g[2 * p + 1].weight) * {WHOLE}D)))"
+
+    def side(at: str, lighter: str) -> str:
+        return (f"transform(g[{at}].leaves, leaf -> struct(leaf.id AS id, "
+                f"array_append(leaf.forks, struct({share} AS share, {lighter} AS lighter)) AS forks))")
+
+    # No pair weighs less than the lightest one, so all groups up to its weight can be paired at once.
+    pairs = "size(filter(g, x -> x.weight <= g[0].weight + g[1].weight)) div 2"
+    trees = listed.where("size(listed) > 0").selectExpr("listed", f"""
+        aggregate(slice(listed, 2, size(listed)),
+            transform(listed, (x, i) -> struct(x.weight AS weight, array(struct(
+                i AS id, cast(array() AS array<struct<share: bigint, lighter: boolean>>) AS forks)) AS leaves)),
+            (g, step) -> CASE WHEN size(g) = 1 THEN g ELSE sort_array(concat(
+                transform(sequence(0, int({pairs}) - 1), p -> struct(
+                    g[2 * p].weight + g[2 * p + 1].weight AS weight,
+                    concat({side("2 * p", "true")}, {side("2 * p + 1", "false")}) AS leaves)),
+                slice(g, 2 * int({pairs}) + 1, size(g)))) END)[0].leaves AS leaves""")
+    return (trees.selectExpr("listed", "inline(leaves)")
+            .select(F.get("listed", "id")["source"].alias("source"), "id", "forks"))
+
+
+def _slot(block: str, forks: str) -> Column:
+    """The slot of a source's block: its place among the slots of one fork after the other."""
+    return F.expr(f"""
+        aggregate({forks}, bigint({block}), (n, fork) -> CASE WHEN fork.lighter
+            THEN (cast(n + 1 AS decimal(19, 0)) * {WHOLE}BD - {WHOLE // 2} + fork.share - 1) div fork.share - 1
+            ELSE (cast(n AS decimal(19, 0)) * {WHOLE}BD + {WHOLE // 2}) div ({WHOLE} - fork.share) END)""")
+
+
+def mix_positions(docs: DataFrame, weights: DataFrame, block_rows: int = 8) -> DataFrame:
     """Adds ``mix_block`` and ``mix_position`` to the rows of ``docs``: their place in the mix.
 
     Sorting by ``mix_position`` gives the mix; positions are unique and have gaps where a
@@ -81,13 +81,13 @@ def mix_positions(docs: DataFrame, weights: DataFrame, block_rows: int = 8, slot
     """
     docs = docs.drop("mix_block", "mix_position")
     counts = docs.groupBy("source").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("buckets"))
-    sources = F.broadcast(  # at most half as many rows as there are slots
-        period_schedule(weights, slots).alias("p")
+    sources = F.broadcast(  # a row for each source
+        source_forks(weights).alias("p")
         .join(counts.alias("c"), F.col("p.source").eqNullSafe(F.col("c.source")))
-        .select(F.col("p.source").alias("source"), F.struct("id", "buckets", "calendar").alias("mix")).alias("s"))
+        .select(F.col("p.source").alias("source"), F.struct("id", "buckets", "forks").alias("mix")).alias("s"))
     order = F.xxhash64("doc_id")
     dealt = (docs.alias("d").join(sources, F.col("d.source").eqNullSafe(F.col("s.source")))
-             .select(F.struct("d.*").alias("row"), F.col("s.mix.id").alias("id"), F.col("s.mix.calendar").alias("calendar"),
+             .select(F.struct("d.*").alias("row"), F.col("s.mix.id").alias("id"), F.col("s.mix.forks").alias("forks"),
                      order.alias("order"), F.pmod(F.shiftrightunsigned(order, 8), F.col("s.mix.buckets")).alias("bucket")))
     earlier = Window.partitionBy("id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy("id", "bucket").count()
@@ -96,18 +96,16 @@ def mix_positions(docs: DataFrame, weights: DataFrame, block_rows: int = 8, slot
     numbered = (dealt.withColumn("within", within).join(starts, ["id", "bucket"])
                 .withColumn("number", F.col("start") + F.col("within"))
                 .withColumn("block", F.floor(F.col("number") / block_rows)))
-    turn = F.pmod("block", F.size("calendar")).cast("int")
-    slot = F.floor(F.col("block") / F.size("calendar")) * slots + F.get("calendar", turn)
     return numbered.select("row.*", F.col("block").alias("mix_block"),
-                           (slot * block_rows + F.col("number") % block_rows).alias("mix_position"))
+                           (_slot("block", "forks") * block_rows + F.col("number") % block_rows).alias("mix_position"))
 
 
-def mixed(docs: DataFrame, weights: DataFrame, block_rows: int = 8, slots: int = SLOTS, periods: int = 1) -> DataFrame:
+def mixed(docs: DataFrame, weights: DataFrame, block_rows: int = 8, stretch_blocks: int = STRETCH_BLOCKS) -> DataFrame:
     """The rows of ``docs`` in mix order, with the same columns.
 
-    Each partition holds whole stretches of ``periods`` periods in order, so every file
+    Each partition holds whole stretches of ``stretch_blocks`` slots in order, so every file
     written from it carries the sources at their target weights.
     """
-    placed = mix_positions(docs, weights, block_rows, slots)
-    stretch = F.floor(F.col("mix_position") / (slots * block_rows * periods))
+    placed = mix_positions(docs, weights, block_rows)
+    stretch = F.floor(F.col("mix_position") / (stretch_blocks * block_rows))
     return placed.repartition(stretch).sortWithinPartitions("mix_position").select(docs.columns)

@@ -87,25 +87,43 @@ def test_every_pair_within_the_limit_meets_at_an_anchor(spark):
     assert spark.createDataFrame(pairs, "a long, b long").where(~meets).count() == 0
 
 
+def strayed(placed, weights, block_rows):
+    """The most blocks by which a source is ahead of or behind its weight, until the first one is used up."""
+    slots, total = {}, sum(weights.values())
+    for row in placed:
+        slots.setdefault(row.source, set()).add(row.mix_position // block_rows)
+    end = min(max(own) for own in slots.values()) + 1
+    assert sorted(slot for own in slots.values() for slot in own if slot < end) == list(range(end))
+    most = 0
+    for source, own in slots.items():
+        for number, slot in enumerate(sorted(s for s in own if s < end)):
+            due = weights[source] / total
+            most = max(most, abs(number - due * slot), abs(number + 1 - due * (slot + 1)))
+    return most
+
+
 def test_mix_stays_within_a_block_of_the_weights(spark):
     sizes = {"a": 3000, "b": 1500, "c": 700, None: 800}
     rows = [(i, None, None, source) for i, source in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = documents(spark, rows, ", mix_block string, id string")
     weights = spark.createDataFrame([(s, float(n)) for s, n in sizes.items()] + [("gone", 0.0), ("odd", None)], "source string, weight double")
-    placed = mixing.mix_positions(docs, weights, block_rows=10, slots=60)
-    calendars = {r.source: r.calendar for r in mixing.period_schedule(weights, 60).collect()}
-    assert sorted(slot for calendar in calendars.values() for slot in calendar) == list(range(60))
-    for calendar in calendars.values():
-        for slot in range(61):
-            assert abs(sum(s < slot for s in calendar) - slot * len(calendar) / 60) < 1
-    found = placed.orderBy("mix_position").collect()
+    found = mixing.mix_positions(docs, weights, block_rows=10).collect()
     assert len(found) == len({r.mix_position for r in found}) == len(rows)
-    assert all(r.mix_position // 10 % 60 in calendars[r.source] for r in found)
+    assert strayed(found, sizes, 10) < 1
     assert sorted(r.doc_id for r in mixing.mixed(docs, weights).collect()) == list(range(len(rows)))
     assert mixing.mix_positions(docs.limit(0), weights).count() == 0
-    many = spark.range(40).selectExpr("string(id) AS source", "1D AS weight")
-    with pytest.raises(Exception, match="more sources than half the slots"):
-        mixing.period_schedule(many, 60).collect()
+
+
+@pytest.mark.parametrize("weights, blocks", [({"big": 9.5} | {str(i): 1.0 for i in range(19)}, 1),
+                                             ({"big": 350.0} | {str(i): 1.0 for i in range(700)}, 1),
+                                             ({"a": 1000.0, "b": 777.7, "rare": 0.09}, 1), ({"alone": 3.0}, 1),
+                                             ({"a": 0.01, "b": 1.0, "c": 1.02, "d": 2.04, "e": 3.07, "f": 5.1}, 2)])
+def test_mix_follows_exact_weights_of_any_number_of_sources(spark, weights, blocks):
+    total = sum(weights.values())
+    docs = spark.createDataFrame([(s, int(40_000 * w / total) + 1) for s, w in weights.items()], "source string, n int")
+    docs = docs.selectExpr("source", "explode(sequence(1, n)) AS doc_id")
+    found = mixing.mix_positions(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), block_rows=1)
+    assert strayed(found.collect(), weights, 1) < blocks
 
 
 def vectors(spark, rows):
