@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from restock.llm import bpe, embedding_dedup, language, mixing, neighbours, simhash, token_counts, toxicity, url_filter, warc_audit
 from restock.llm.components import connected_components
 from restock.llm.tokenizer_file import WordTokenizer
+from restock.llm.words import WordCache
 
 WORDS = "the market opens when a river of bread and paper moves under old stone bridges toward winter light".split()
 
@@ -226,6 +227,23 @@ def test_toxicity_finds_held_out_insults(spark):
     assert docs.where(toxicity.toxicity(untaught) >= 0.3).count() == 0
 
 
+def test_strongest_words_are_set_against_the_length_of_the_text(spark):
+    random = np.random.default_rng(5)
+    vocabulary = ["".join(random.choice(list("abcdefghijkl"), 6)) for _ in range(20_000)]
+    hashes = np.array([xxh64_intdigest(word[:5], 42) for word in vocabulary], np.uint64).view(np.int64)
+    ratios = toxicity.SequenceRatios(hashes, random.normal(0, 3, len(hashes)))
+    words = spark.createDataFrame([(word, 0, 1) for word in vocabulary], "word string, toxic long, ordinary long")
+    chance = toxicity.strongest_by_chance(words, ratios)
+    known = WordCache(lambda word: toxicity.word_evidence(word, ratios))
+    strongest = []
+    for length in (64, 8192):
+        texts = [" ".join(random.choice(vocabulary, length)) for _ in range(40)]
+        evidence = np.array([toxicity.document_evidence(text, known) for text in texts])
+        strongest.append((evidence[:, 1].mean(), toxicity.allowed_for(evidence, chance)[:, 1].mean()))
+    (short, short_allowed), (long, long_allowed) = strongest
+    assert long - short > 3 and abs(long_allowed - short_allowed) < 1
+
+
 def test_every_letter_sequence_keeps_its_own_ratio(spark):
     random = np.random.default_rng(3)
     letters = [chr(0x4e00 + i) for i in range(3000)]
