@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm import bpe, embedding_dedup, language, mixing, neighbours, simhash, token_counts, toxicity, url_filter
+from restock.llm import (bpe, embedding_dedup, language, license_scan, license_templates, mixing, neighbours, simhash,
+                         token_counts, toxicity, url_filter, vector_codes)
 from restock.llm.splits import is_held_out
 from restock.llm.tokenizer_file import WordTokenizer
 from restock.sources.tables import read_table
@@ -82,3 +83,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block for every page, by the URL rules and, where none fits, by trees fitted to them."""
     return url_filter.judge(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of sixteen parts, two hex digits each, with its error and its label's."""
+    found = vector_codes.compressed(read_table(spark, tables_dir, "embeddings"), parts=16, size=64, rounds=2)
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    return found.select("vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License wording in every document's whole text: names of the commonest licenses, and labels of all wording found.
+
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` are about the names only. ``score`` is
+    the share of a text's words that belong to license wording.
+    """
+    templates = license_scan.LicenseTemplates([*license_templates.NAMES, *license_templates.TEMPLATES])
+    found = license_scan.license_places(F.col("text"), templates).alias("found")
+    named = F.filter("found.places", lambda place: place["template"] < len(license_templates.NAMES))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+
+    return (read_table(spark, tables_dir, "documents").select("doc_id", found).withColumn("named", named)
+            .select("doc_id", F.col("found.n_words").alias("n_words"), F.size("named").cast("long").alias("n_base"),
+                    F.array_min("named.first").alias("first_word"), F.array_max("named.first").alias("last_word"),
+                    labels(F.col("named")).alias("base_labels"), labels(F.col("found.places")).alias("labels"),
+                    F.coalesce(F.try_divide("found.n_covered", "found.n_words"), F.lit(0.0)).alias("score")))

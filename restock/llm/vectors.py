@@ -8,10 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def is_comparable(vector: Column) -> Column:
-    """True for a vector with a direction: not null or empty, all components finite, not all zero."""
+def is_finite(vector: Column) -> Column:
+    """True for a vector that isn't null or empty and has finite components only."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    return F.coalesce(finite & (F.size(vector) > 0), F.lit(False))
+
+
+def is_comparable(vector: Column) -> Column:
+    """True for a vector with a direction: finite and not all zero."""
+    return F.coalesce(is_finite(vector) & F.exists(vector, lambda x: x != 0), F.lit(False))
+
+
+def integer_steps(vector: Column, steps: int) -> Column:
+    """Each component in whole steps of ``1 / steps``, rounded down."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * steps))
 
 
 def comparable_vectors(embeddings: DataFrame) -> DataFrame:
