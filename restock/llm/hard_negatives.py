@@ -23,7 +23,7 @@ from pyspark.sql.window import Window
 from restock.llm.vectors import integer_steps, is_finite, matrix
 from restock.session import cut_lineage, ship_package
 
-SHARD_ROWS = 131_072
+SHARD_ROWS = (8_192, 131_072)
 COLUMNS_AT_ONCE = 8
 
 
@@ -103,7 +103,10 @@ def _scan_shards(rows: DataFrame, anchors: DataFrame, answer: Callable, schema:
     A task holds one shard at a time. The anchors come after its rows and pass through, so
     memory doesn't depend on their number.
     """
-    shards = max(-(-rows.count() // SHARD_ROWS), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = rows.count()
+    # One shard for each task, in so far as that leaves shards of a useful and bounded size.
+    shards = -(-count // min(max(count // partitions, SHARD_ROWS[0]), SHARD_ROWS[1])) or 1
     length = F.size("steps").alias("length")
     own = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard")
     stored = rows.select(length, own, F.lit(False).alias("asks"), "vec_id", "label", "steps",
@@ -130,7 +133,7 @@ def _scan_shards(rows: DataFrame, anchors: DataFrame, answer: Callable, schema:
                 if shard is not None:
                     yield from answer(shard, part)
 
-    dealt = stored.union(asking).repartition("length", "shard")
+    dealt = stored.union(asking).repartition(shards, "length", "shard")
     return dealt.sortWithinPartitions("length", "shard", "asks", "vec_id", "label", "steps").mapInArrow(scan, schema)
 
 
