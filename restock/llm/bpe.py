@@ -9,6 +9,7 @@ skipped. Decoding joins the vocabulary's strings.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -21,7 +22,7 @@ from restock.llm.tokenizer_file import WORDS, WordTokenizer, byte_letters
 from restock.llm.words import WordCache, kept_cache
 from restock.session import ship_package
 
-CHUNKS_KEPT = 400_000  # about 90 MB a worker process
+CHUNKS_KEPT = 250_000  # about 55 MB a worker process
 ROWS_AT_ONCE = 500
 
 
@@ -88,46 +89,81 @@ class WordEncoder:
         return kept_cache(self.key, self.encode, CHUNKS_KEPT)
 
 
-def encoded(text: Column, tokenizer: WordTokenizer) -> Column:
-    """The token ids of whole texts (array<int>); a null or empty text has none. No special tokens are added."""
-    ship_package(SparkSession.active())
+def _encoder(tokenizer: WordTokenizer) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to lists of token ids."""
     encoder = WordEncoder(tokenizer)
 
-    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         known = encoder.known()
         rows = [b"".join(map(known.__getitem__, tokenizer.chunks(text.as_py()))) for text in texts]
         ends = np.cumsum([0, *map(len, rows)]) // 4
         return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
 
-    # Several columns may be derived from the ids; marked like this, a text is encoded once for all of them.
-    return encode.asNondeterministic()(text)
-
+    return encode
 
-def decoded(ids: Column, tokenizer: WordTokenizer) -> Column:
-    """The text of token ids: their vocabulary strings, joined by spaces; null ids give a null text.
 
-    Unknown ids are passed over.
-    """
-    ship_package(SparkSession.active())
+def _decoder(tokenizer: WordTokenizer) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of token ids to texts."""
     tokens = {number: token for token, number in (tokenizer.vocabulary | tokenizer.special).items()}
-    names = [tokens.get(number) for number in range(max(tokens) + 1)]
-
-    strings = pa.array(names, pa.string())
+    strings = pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.string())
     in_use = strings.is_valid().to_numpy(zero_copy_only=False)
 
-    def joined(rows: pa.Array) -> pa.Array:
+    def decode(rows: pa.Array) -> pa.Array:
         numbers = rows.flatten().fill_null(-1).to_numpy()
-        known = (numbers >= 0) & (numbers < len(names))
+        known = (numbers >= 0) & (numbers < len(strings))
         known[known] = in_use[numbers[known]]
         ends = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
         kept = np.concatenate([[0], np.cumsum(known)])[ends].astype(np.int32)
         texts = pc.binary_join(pa.ListArray.from_arrays(kept, strings.take(pa.array(numbers[known]))), " ")
         return pc.if_else(rows.is_valid(), texts, pa.scalar(None, pa.string()))
 
+    return decode
+
+
+def _few_at_once(rows: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``work`` on a few rows at a time, since each token takes many bytes on the way."""
+    return pa.concat_arrays([work(rows.slice(at, ROWS_AT_ONCE)) for at in range(0, max(len(rows), 1), ROWS_AT_ONCE)])
+
+
+def encoded(text: Column, tokenizer: WordTokenizer) -> Column:
+    """The token ids of whole texts (array<int>); a null or empty text has none. No special tokens are added."""
+    ship_package(SparkSession.active())
+    encode = _encoder(tokenizer)
+
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        return _few_at_once(texts, encode)
+
+    # Several columns may be derived from the ids; marked like this, a text is encoded once for all of them.
+    return ids.asNondeterministic()(text)
+
+
+def decoded(ids: Column, tokenizer: WordTokenizer) -> Column:
+    """The text of token ids: their vocabulary strings, joined by spaces; null ids give a null text.
+
+    Unknown ids are passed over.
+    """
+    ship_package(SparkSession.active())
+    decode = _decoder(tokenizer)
+
     @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        # A few rows at a time, since each token takes many bytes on the way.
-        return pa.concat_arrays([joined(rows.slice(at, ROWS_AT_ONCE)) for at in range(0, max(len(rows), 1), ROWS_AT_ONCE)])
+    def texts(rows: pa.Array) -> pa.Array:
+        return _few_at_once(rows, decode)
+
+    return texts(ids)
+
+
+def encoded_and_decoded(text: Column, tokenizer: WordTokenizer) -> Column:
+    """``ids`` and ``text``: the token ids of whole texts and what they decode to, worked out in the same Python process."""
+    ship_package(SparkSession.active())
+    encode, decode = _encoder(tokenizer), _decoder(tokenizer)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], names=["ids", "text"])
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        return _few_at_once(texts, both)
 
-    return decode(ids)
+    return there_and_back.asNondeterministic()(text)

@@ -60,12 +60,11 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_encoding_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
-    tokenizer = WordTokenizer.read()
-    ids = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encoded(F.col("text"), tokenizer).alias("ids"))
-    both = ids.withColumn("decoded", bpe.decoded(F.col("ids"), tokenizer))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    both = bpe.encoded_and_decoded(F.col("text"), WordTokenizer.read()).alias("both")
+    return (read_table(spark, tables_dir, "documents").select("doc_id", both)
+            .select("doc_id", F.size("both.ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join("both.ids", " "), 256).alias("ids_sha256"),
+                    F.sha2("both.text", 256).alias("decoded_sha256")))
 
 
 def language_model(spark: SparkSession, tables_dir: str) -> language.LanguageModel:
