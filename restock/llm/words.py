@@ -21,7 +21,7 @@ class WordCache(dict):
     again move back, so common words stay while rare ones go.
     """
 
-    def __init__(self, compute: Callable, limit: int = 250_000):
+    def __init__(self, compute: Callable | None, limit: int = 250_000):
         super().__init__()
         self.compute = compute
         self.limit = limit
@@ -37,11 +37,19 @@ class WordCache(dict):
         self[word] = value
         return value
 
+    def learn(self, words: set, compute_all: Callable) -> None:
+        """Have the values of all ``words`` at hand, the missing ones worked out in one call."""
+        missing = [word for word in words if word not in self]
+        if len(self) + len(missing) > self.limit:
+            self.clear()
+            missing = list(words)
+        self.update(zip(missing, compute_all(missing)))
+
 
 _kept: dict[str, WordCache] = {}
 
 
-def kept_cache(model_key: str, compute: Callable, limit: int = 250_000) -> WordCache:
+def kept_cache(model_key: str, compute: Callable | None, limit: int = 250_000) -> WordCache:
     """The cache of a model in this worker process, kept from task to task; one model's at a time."""
     if model_key not in _kept:
         _kept.clear()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -177,8 +179,10 @@ def test_encoding_equals_the_library_and_round_trips(spark):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer = WordTokenizer.read()
     docs = documents(spark, list(enumerate([*ODD_TEXTS, *map(sentence, range(20))])))
-    ids = docs.select("text", bpe.encoded(F.col("text"), tokenizer).alias("ids"))
+    ids = docs.select("text", bpe.encoded(F.col("text"), tokenizer).alias("ids"),
+                      bpe.encoded_and_decoded(F.col("text"), tokenizer).alias("both"))
     for row in ids.withColumn("decoded", bpe.decoded(F.col("ids"), tokenizer)).collect():
+        assert row.both == (row.ids, row.decoded)
         expected = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.ids == expected
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
@@ -230,15 +234,13 @@ def test_toxicity_finds_held_out_insults(spark):
 def test_strongest_words_are_set_against_the_length_of_the_text(spark):
     random = np.random.default_rng(5)
     vocabulary = ["".join(random.choice(list("abcdefghijkl"), 6)) for _ in range(20_000)]
-    hashes = np.array([xxh64_intdigest(word[:5], 42) for word in vocabulary], np.uint64).view(np.int64)
-    ratios = toxicity.SequenceRatios(hashes, random.normal(0, 3, len(hashes)))
+    ratios = toxicity.SequenceRatios([word[:5] for word in vocabulary], random.normal(0, 3, len(vocabulary)))
     words = spark.createDataFrame([(word, 0, 1) for word in vocabulary], "word string, toxic long, ordinary long")
     chance = toxicity.strongest_by_chance(words, ratios)
-    known = WordCache(lambda word: toxicity.word_evidence(word, ratios))
     strongest = []
     for length in (64, 8192):
         texts = [" ".join(random.choice(vocabulary, length)) for _ in range(40)]
-        evidence = np.array([toxicity.document_evidence(text, known) for text in texts])
+        evidence = toxicity.document_evidence(texts, WordCache(None), ratios)
         strongest.append((evidence[:, 1].mean(), toxicity.allowed_for(evidence, chance)[:, 1].mean()))
     (short, short_allowed), (long, long_allowed) = strongest
     assert long - short > 3 and abs(long_allowed - short_allowed) < 1
@@ -252,9 +254,53 @@ def test_every_letter_sequence_keeps_its_own_ratio(spark):
     model = toxicity.fit_toxicity(docs, spark.range(1500).selectExpr("id AS doc_id", "int(id % 2) AS toxic"), sample_rows=20)
     sequences = {text[i:i + 5] for text in texts for i in range(396)}
     assert len(model.ratios.hashes) > len(sequences) > 500_000
-    signs = [np.sign(model.ratios.of([text[i:i + 5] for i in range(396)])) for text in texts[:40]]
+    hashes = [toxicity.sequence_hashes(toxicity.letter_numbers(text), 5) for text in texts]
+    signs = [np.sign(model.ratios.of(own)) for own in hashes[:40]]
     assert all((sign == (1 if i % 2 else -1)).mean() > 0.99 for i, sign in enumerate(signs))
-    assert np.isnan(model.ratios.of(["".join(random.choice(letters, 5)) for _ in range(1000)])).all()
+    new = toxicity.letter_numbers("".join(random.choice(letters, 1000)))
+    assert np.isnan(model.ratios.of(toxicity.sequence_hashes(new, 5))).all()
+
+
+def brute_word_evidence(word, texts, order=5, discount=0.75):
+    """Interpolated Kneser-Ney by its definition: the shorter contexts are shared, the longest belongs to a class."""
+    grams = {label: Counter() for label in (0, 1)}
+    for text, label in texts:
+        for own in text.split():
+            padded = "<" * (order - 1) + own + ">"
+            grams[label].update(padded[i:i + order] for i in range(len(own) + 1))
+    kinds = {order: Counter(set(grams[0]) | set(grams[1]))}
+    for length in range(order - 1, 0, -1):
+        kinds[length] = Counter(gram[1:] for gram in kinds[length + 1])
+
+    def chance(gram, counts):
+        if len(gram) == 1:
+            return counts[gram] / sum(counts.values())
+        lower = chance(gram[1:], kinds[len(gram) - 1])
+        after = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
+        if not after:
+            return lower
+        return (max(counts[gram] - discount, 0) + discount * len(after) * lower) / sum(after)
+
+    padded = "<" * (order - 1) + word + ">"
+    return sum(math.log(chance(padded[i:i + order], grams[1]) / chance(padded[i:i + order], grams[0])) for i in range(len(word) + 1))
+
+
+def test_word_evidence_equals_kneser_ney_by_definition(spark):
+    random = np.random.default_rng(2)
+    texts = [(" ".join("".join(random.choice(list("abcd"), random.integers(1, 8))) for _ in range(30)), i % 3 == 0) for i in range(12)]
+    words = toxicity.word_counts(spark.createDataFrame([(text, int(label)) for text, label in texts], "text string, toxic int"))
+    table = toxicity.log_ratios(words).toPandas()
+    ratios = toxicity.SequenceRatios(table["sequence"], table["ratio"])
+    asked = ["a", "abcd", "dddddddd", *texts[0][0].split()[:5], *texts[1][0].split()[:5], "bacbacbacbd"]
+    expected = [brute_word_evidence(word, texts) for word in asked]
+    assert toxicity.word_evidence(asked, ratios) == pytest.approx(expected, abs=1e-4)
+
+
+def test_labelled_documents_are_limited(spark):
+    docs = documents(spark, [(i, "".join(chr(0x4e00 + 20 * i + j) for j in range(20))) for i in range(60)])
+    labels = spark.range(60).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    few, all_of_them = (toxicity.fit_toxicity(docs, labels, labelled_documents=n).ratios.hashes for n in (4, 60))
+    assert 0 < 14 * len(few) < len(all_of_them)
 
 
 LANGUAGES = {"en": "the and with this from they would there about which",
