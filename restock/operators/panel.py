@@ -21,6 +21,7 @@ Presets:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -249,3 +250,28 @@ def last_known_price(lines: DataFrame) -> DataFrame:
     """
     daily = daily_product_sales(lines).where(F.col("price").isNotNull())
     return daily.groupBy("sku_id").agg(F.max(F.struct("day", "price")).getField("price").alias("price"))
+
+
+def panel_ending_on(lines: DataFrame, days: Sequence[date], window: int) -> DataFrame:
+    """The panel rows that trailing windows of ``window`` days need on each of ``days``, whatever the lines' last date.
+
+    ``since`` is the product's first order date: before it the product wasn't known.
+    """
+    dated = dated_lines(lines).where(F.col("day") <= max(days))
+    lo, _ = span_bounds(dated.select("day"))
+    start = F.greatest(lo, F.date_sub(F.lit(min(days)), window - 1))
+    units = (dated.where(F.col("day") >= start).groupBy("sku_id", "day")
+             .agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("qty")))
+    products = spread_products(dated.groupBy("sku_id").agg(F.min("day").alias("since")))
+    grid = products.select("sku_id", "since", explode_days(start, F.lit(max(days))))
+    return (grid.join(units, ["sku_id", "day"], "left")
+            .withColumn("qty", F.coalesce(F.col("qty"), F.lit(0)).cast("long")))
+
+
+def prices_on(lines: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The price that the gap-free panel carries for each product on each of ``days``; no row where none is known yet."""
+    daily = daily_product_sales(lines).where(F.col("price").isNotNull())
+    known = [F.max(F.when(F.col("day") <= day, F.struct("day", "price"))).getField("price") for day in days]
+    priced = daily.groupBy("sku_id").agg(F.array(*[
+        F.struct(F.lit(day).alias("day"), price.alias("price")) for day, price in zip(days, known)]).alias("known"))
+    return priced.select("sku_id", F.inline("known")).where(F.col("price").isNotNull())

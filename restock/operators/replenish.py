@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.columns import HORIZONS, QUANTILES, pred_col, quantile_label
 from restock.operators.features import FeatureSpec, feature_columns
-from restock.operators.forecasts import latest_forecast_per_sku
+from restock.operators.forecasts import clean_forecasts, latest_forecast_per_sku
 from restock.operators.split import latest_rows
 
 DEFAULT_STOCK = 0
@@ -70,13 +70,38 @@ def runs_low(forecast: Column, stock: Column) -> Column:
     return F.coalesce(stock - forecast <= F.lit(0.0), F.lit(False))
 
 
+def with_forecasts_as_of(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Attach to every request line the product's forecast of ``forecast_day``, the last day published before the request.
+
+    The days are matched on their own first: there are at most as many as dates, whatever the
+    number of requests, and lines then find their forecasts by product and day.
+    """
+    asked = requests.select(F.to_date("requested_at").alias("day"), F.lit(True).alias("asked"))
+    days = asked.union(forecasts.select("day", F.lit(False))).distinct()
+    # On a day that has both, the request comes first: that day's forecasts aren't out yet.
+    earlier = Window.orderBy("day", F.desc("asked")).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.last(F.when(~F.col("asked"), F.col("day")), ignorenulls=True).over(earlier)
+    matched = days.withColumn("forecast_day", known).where("asked").select(F.col("day").alias("requested_on"), "forecast_day")
+    dated = requests.withColumn("requested_on", F.to_date("requested_at")).join(matched, "requested_on", "left")
+    return (dated.join(clean_forecasts(forecasts).withColumnRenamed("day", "forecast_day"), ["sku_id", "forecast_day"], "left")
+            .drop("requested_on"))
+
+
 def advise(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Request lines with defaults applied, the forecast used, order size, stock left and low flag."""
-    rows = with_latest_forecasts(with_defaults(requests), forecasts)
+    return _advice(with_latest_forecasts(with_defaults(requests), forecasts))
+
+
+def advise_as_of(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """As :func:`advise`, but each request is answered from the forecasts last published before its date."""
+    return _advice(with_forecasts_as_of(with_defaults(requests), forecasts), "forecast_day")
+
+
+def _advice(rows: DataFrame, *more: str) -> DataFrame:
     forecast = choose_forecast(F.col("horizon_days"), F.col("confidence_level"))
     rows = rows.withColumn("forecast", forecast)
     return rows.select(
-        "request_id", "line_no", "sku_id", "stock", "horizon_days", "confidence_level", "forecast",
+        "request_id", "line_no", "sku_id", *more, "stock", "horizon_days", "confidence_level", "forecast",
         order_size(F.col("forecast"), F.col("stock")).alias("order_quantity"),
         stock_left(F.col("forecast"), F.col("stock")).alias("stock_left"),
         runs_low(F.col("forecast"), F.col("stock")).alias("low_stock"),

@@ -16,6 +16,7 @@ from restock.functions.expressions import nan_to_null
 from restock.operators.forecasts import latest_forecast_per_sku
 from restock.session import work_path
 from restock.sources import snapshots
+from restock.sources.csv_files import read_forecasts
 from restock.sources.tables import FORECASTS, read_table
 from restock.streaming import ingest, panel, status, stock
 from restock.streaming.sources import table_files
@@ -38,6 +39,11 @@ def load_forecast_upload(upload: DataFrame, table: str) -> DataFrame:
     return snapshots.read_version(upload.sparkSession, table, version, FORECASTS)
 
 
+def load_forecast_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Publish the forecasts of a headed CSV file, or of a folder of them, as the new current forecast table."""
+    return load_forecast_upload(read_forecasts(spark, path), table)
+
+
 def current_forecasts(spark: SparkSession, table: str) -> DataFrame:
     """The current forecast table: the latest complete upload."""
     return snapshots.read_latest(spark, table, FORECASTS)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from restock.operators import panel, replenish
+from restock.plans import loading, models
+from restock.session import work_path
+from restock.sources import snapshots
 from restock.sources.tables import read_table
 
 
@@ -12,9 +16,35 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "stock_requests"), read_table(spark, tables_dir, "forecast_upload")
 
 
-def purchase_advice(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forecast used, units to order, stock left and low-stock flag per request line."""
-    return replenish.advise(*_inputs(spark, tables_dir))
+def store_advice(advice: DataFrame, advice_path: str) -> DataFrame:
+    """Keep the advice of a run as a new version of the table at ``advice_path``; returns the stored rows."""
+    version = snapshots.publish(advice, advice_path)
+    return snapshots.read_version(advice.sparkSession, advice_path, version, advice.schema)
+
+
+def purchase_advice(spark: SparkSession, tables_dir: str, forecast_table: str | None = None,
+                    advice_path: str | None = None) -> DataFrame:
+    """Forecast used, units to order, stock left and low-stock flag per request line, from the current forecast table.
+
+    Without a ``forecast_table``, the uploaded forecasts are loaded as one first.
+    """
+    if forecast_table is None:
+        forecast_table = work_path(spark, "forecast_table")
+        loading.forecast_upload_load(spark, tables_dir, forecast_table)
+    advice = replenish.advise(read_table(spark, tables_dir, "stock_requests"), loading.current_forecasts(spark, forecast_table))
+    return store_advice(advice, advice_path or work_path(spark, "purchase_advice"))
+
+
+def replenishment_run(lines: DataFrame, requests: DataFrame, model_path: str, forecasts_path: str,
+                      advice_path: str) -> DataFrame:
+    """Publish forecasts for the day before each request date, then store and return the advice for every request line."""
+    spark = requests.sparkSession
+    dates = requests.select(F.date_sub(F.to_date("requested_at"), 1).alias("day")).distinct().where("day IS NOT NULL")
+    days = sorted(row.day for row in dates.collect())  # a row for each date
+    if days:
+        models.forecast_days(lines, days, model_path, forecasts_path)
+    forecasts = models.published_forecasts(spark, forecasts_path, days)
+    return store_advice(replenish.advise_as_of(requests, forecasts), advice_path)
 
 
 def order_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 FIELDS = ["order_id", "timestamp", "sku_id", "sku", "price", "qty"]
 # Day-first date with one consistent separator, optional time; and the ISO form.
-DAY_FIRST = r"^(\d{1,2})([./-])(\d{1,2})\2(\d{4})(?:\s+(\d{1,2}):([0-5]\d)(?::([0-5]\d))?)?$"
-ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
-WHOLE = r"^[+-]?\d+$"
-WHOLE_OR_DOT_ZERO = r"^[+-]?\d+(\.0+)?$"
-DECIMAL = r"^[+-]?(\d+([.,]\d*)?|[.,]\d+)$"
+DAY_FIRST = r"^(\d{1,2})([./-])(\d{1,2})\2(\d{4})(?:\s+(\d{1,2}):([0-5]\d)(?::([0-5]\d))?)?\z"
+ISO = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z"
+WHOLE = r"^[+-]?\d+\z"
+WHOLE_OR_DOT_ZERO = r"^[+-]?\d+(\.0+)?\z"
+DECIMAL = r"^[+-]?(\d+([.,]\d*)?|[.,]\d+)\z"
 WHITE_SPACE = " \t\n\r\f\v"
 
 
@@ -59,14 +59,14 @@ def parse_whole(raw: Column, allow_dot_zero: bool = False) -> Column:
     """Whole-number text to ``bigint`` (sign kept); NULL when not a whole number or beyond ``bigint``."""
     text = F.btrim(raw, F.lit(WHITE_SPACE))
     pattern = WHOLE_OR_DOT_ZERO if allow_dot_zero else WHOLE
-    digits = F.regexp_replace(text, r"\.0+$", "") if allow_dot_zero else text
+    digits = F.regexp_replace(text, r"\.0+\z", "") if allow_dot_zero else text
     return F.when(text.rlike(pattern), digits.try_cast("long"))
 
 
 def parse_decimal(raw: Column) -> Column:
     """Number text with a decimal point or comma to ``double``; NULL otherwise."""
     text = F.btrim(raw, F.lit(WHITE_SPACE))
-    return F.when(text.rlike(DECIMAL), F.regexp_replace(text, ",", ".").cast("double"))
+    return F.when(text.rlike(DECIMAL), F.regexp_replace(text, ",", ".").try_cast("double"))
 
 
 def is_header(rows: DataFrame) -> Column:

@@ -111,19 +111,19 @@ class AppendLog(_VersionedStore):
 class KeyedTable(_VersionedStore):
     """A table whose partitions are replaced by later versions; readers see the latest of each."""
 
-    def _latest_paths(self, before_batch: int | None, partitions: Iterable | None) -> list[str]:
+    def _latest_paths(self, before_batch: int | None, partitions: Iterable | None, from_batch: int) -> list[str]:
         wanted = None if partitions is None else {_folder_value(p) for p in partitions}
         latest: dict[str, str] = {}
         for batch, name in self.versions():
-            if before_batch is not None and batch >= before_batch:
+            if batch < from_batch or before_batch is not None and batch >= before_batch:
                 continue
             for part in self._partitions(name):
                 if wanted is None or part in wanted:
                     latest[part] = f"{self.path}/{name}/{self.partition_col}={part}"
         return sorted(latest.values())
 
-    def read(self, before_batch: int | None = None, partitions: Iterable | None = None) -> DataFrame:
-        return self._read_paths(self._latest_paths(before_batch, partitions))
+    def read(self, before_batch: int | None = None, partitions: Iterable | None = None, from_batch: int = 0) -> DataFrame:
+        return self._read_paths(self._latest_paths(before_batch, partitions, from_batch))
 
 
 def touched_partitions(df: DataFrame, partition_col: str) -> list:

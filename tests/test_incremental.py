@@ -162,6 +162,14 @@ def test_feed_parsing_rules(spark):
     assert parsed[7].reason is None and parsed[7].qty == -3 and parsed[7].timestamp == ts("2024-12-02 00:00")
 
 
+@pytest.mark.parametrize("ending", ["\u2028", "\u0085", "\u2029"])
+def test_an_unusual_line_end_sends_a_row_to_quarantine(spark, ending):
+    good = ("f", 1, "1", "02.12.2024", "7", "Cup", "1.5", "3")
+    rows = [(*good[:1], i, *[value + ending if at == i else value for at, value in enumerate(good) if at > 1]) for i in (2, 3, 4, 6, 7)]
+    reasons = {row.line_no: row.reason for row in feed.parse_feed(spark.createDataFrame(rows, ORDER_FEED)).collect()}
+    assert reasons == {2: "bad_order_id", 3: "bad_timestamp", 4: "bad_sku_id", 6: "bad_price", 7: "bad_qty"}
+
+
 def test_loading_a_file_twice_adds_nothing(spark, scratch):
     rows = spark.createDataFrame(FEED, ORDER_FEED)
     lines, bad = os.path.join(scratch, "lines"), os.path.join(scratch, "bad")
