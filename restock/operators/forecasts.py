@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.columns import HORIZONS, QUANTILES, forecast_columns, pred_col, quantile_label
@@ -63,21 +63,25 @@ def last_order_day(lines: DataFrame) -> Column:
 def future_sales(keys: DataFrame, lines: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Units each product sold on days day+1 .. day+H, for every distinct (sku_id, day) of ``keys``.
 
-    Each key fans out to the max(H) following dates and equi-joins the daily sums,
-    a fixed multiplier instead of a range join; daily sums are unique per
-    (product, date), so no key can blow up the join. Columns ``sold_{H}d`` are 0
-    when nothing sold.
+    A product's daily sums run up to a total, which is looked up at the key's day and at the end
+    of each horizon; the difference is what was sold in between. A key thus takes part with
+    one row for each end, however long the horizons. Columns ``sold_{H}d`` are 0 when nothing sold.
     """
-    longest = max(horizons)
     daily = dated_lines(lines).groupBy("sku_id", "day").agg(F.sum("qty").alias("units"))
-    distinct_keys = keys.select("sku_id", "day").distinct()
-    ahead = distinct_keys.select(
-        "sku_id", "day", F.explode(F.sequence(F.lit(1), F.lit(longest))).alias("k"))
-    ahead = ahead.withColumn("sale_day", F.date_add("day", F.col("k")))
-    joined = ahead.join(daily.withColumnRenamed("day", "sale_day"), ["sku_id", "sale_day"], "left")
-    sums = [F.coalesce(F.sum(F.when(F.col("k") <= h, F.col("units"))), F.lit(0)).cast("long").alias(f"sold_{h}d")
-            for h in horizons]
-    return joined.groupBy("sku_id", "day").agg(*sums)
+    ends = F.explode(F.array(*map(F.lit, [0, *horizons]))).alias("after")
+    asked = keys.select("sku_id", "day").distinct().select("sku_id", F.col("day").alias("key"), ends)
+    nothing = F.lit(None)
+    both = (daily.select("sku_id", "day", "units", nothing.cast("date").alias("key"), nothing.cast("int").alias("after"))
+            .union(asked.select("sku_id", F.date_add("key", F.col("after")), nothing.cast("long"), "key", "after")))
+    # Rows of the same day count together, so a lookup sees its own day's units.
+    upto = Window.partitionBy("sku_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = both.withColumn("total", F.coalesce(F.sum("units").over(upto), F.lit(0))).where("after IS NOT NULL")
+
+    def total(after: int) -> Column:
+        return F.max(F.when(F.col("after") == after, F.col("total")))
+
+    return totals.groupBy("sku_id", F.col("key").alias("day")).agg(
+        *[(total(h) - total(0)).cast("long").alias(f"sold_{h}d") for h in horizons])
 
 
 def forecast_actual_pairs(forecasts: DataFrame, lines: DataFrame, horizons: Sequence[int] = HORIZONS,

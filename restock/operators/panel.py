@@ -4,8 +4,8 @@ A panel has one row per product and date of a contiguous calendar, with days
 without sales filled with zero, so that row-based windows downstream mean
 "N days". Building it costs one aggregation of the order lines (partial,
 map-side first, so a product holding a large share of lines is reduced to one
-row per day per task before any shuffle), one small aggregation of product ids,
-and a per-product ``sequence`` generator for the calendar: no cross join.
+row per day per task before any shuffle) and one shuffle of the daily sums by product;
+each sum then generates the days up to the next one, without any join.
 
 Presets:
 
@@ -78,17 +78,37 @@ def spread_products(products: DataFrame) -> DataFrame:
     return products.repartitionByRange(n, "sku_id")
 
 
-def product_day_grid(daily: DataFrame) -> DataFrame:
-    """Every product of ``daily`` on every date between the first and last day of ``daily``."""
-    lo, hi = span_bounds(daily)
-    return spread_products(daily.select("sku_id").distinct()).select("sku_id", explode_days(lo, hi))
-
+def dense_panel(daily: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Every product of ``daily`` on every date between the first and last day of ``daily``; missing days get qty 0.
 
-def dense_panel(daily: DataFrame) -> DataFrame:
-    """Left-join daily sums onto the product-day grid; missing days get qty 0."""
-    grid = product_day_grid(daily)
-    joined = grid.join(daily, ["sku_id", "day"], "left")
-    return joined.withColumn("qty", F.coalesce(F.col("qty"), F.lit(0)).cast("long"))
+    ``daily`` has one row per product and day with sales. After one shuffle by product, each
+    row adds the days up to the product's next one, so no calendar is joined and the filled panel
+    is never shuffled. Columns named in ``carried`` go on until the next day that has
+    a value, and from the first value back to the start; other columns are NULL on added days.
+    """
+    lo, hi = span_bounds(daily)
+    by_day = Window.partitionBy("sku_id").orderBy("day")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    attributes = [name for name in daily.columns if name not in ("sku_id", "day", "qty")]
+    # An explicit number of partitions, as adaptive execution would squeeze these small rows and all that is made of them into few tasks.
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = daily.repartition(tasks, "sku_id").select(
+        "sku_id", "day", "qty", *attributes,
+        F.when(F.row_number().over(by_day) == 1, lo).otherwise(F.col("day")).alias("_from"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), hi).alias("_to"),
+        *[F.last(name, ignorenulls=True).over(upto).alias(f"_past_{name}") for name in carried],
+        *[F.first(name, ignorenulls=True).over(whole).alias(f"_first_{name}") for name in carried])
+    filled = rows.withColumnRenamed("day", "_sold_on").select("*", explode_days(F.col("_from"), F.col("_to")))
+    sold = F.col("day") == F.col("_sold_on")
+
+    def attribute(name: str) -> Column:
+        if name not in carried:
+            return F.when(sold, F.col(name))
+        return F.when(F.col("day") >= F.col("_sold_on"), F.coalesce(f"_past_{name}", f"_first_{name}")).otherwise(F.col(f"_first_{name}"))
+
+    return filled.select("sku_id", "day", F.when(sold, F.col("qty")).otherwise(0).cast("long").alias("qty"),
+                         *[attribute(name).alias(name) for name in attributes])
 
 
 def last_ready_day(lines: DataFrame, longest_horizon: int = 21) -> Column:
@@ -127,21 +147,6 @@ def panel_tail(lines: DataFrame, days: int, attributes: bool = False) -> DataFra
     return joined.withColumn("qty", F.coalesce(F.col("qty"), F.lit(0)).cast("long"))
 
 
-def _carried(value: str):
-    by_day = Window.partitionBy("sku_id").orderBy("day")
-    past = F.last(value, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
-    # Days before the first value take the first one; a whole-partition frame is
-    # evaluated once per product, unlike a current-to-unbounded-following frame.
-    ahead = F.first(value, ignorenulls=True).over(
-        by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return F.coalesce(past, ahead)
-
-
-def carry_attributes(panel: DataFrame) -> DataFrame:
-    """Fill name and price on days without them from the latest earlier day (else the first)."""
-    return panel.select("day", "sku_id", _carried("sku").alias("sku"), _carried("price").alias("price"), "qty")
-
-
 def daily_sales_panel(lines: DataFrame) -> DataFrame:
     """Gap-free panel: one row per product and date, name and price carried forward.
 
@@ -149,7 +154,7 @@ def daily_sales_panel(lines: DataFrame) -> DataFrame:
     has them. Other days carry the latest earlier value forward; days before the
     first value take the first one.
     """
-    return carry_attributes(dense_panel(daily_product_sales(lines)))
+    return dense_panel(daily_product_sales(lines), carried=["sku", "price"]).select(*PANEL_COLUMNS)
 
 
 def inference_panel(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ compared with only the few recent blocks it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -182,10 +182,14 @@ def counted_readings(readings: DataFrame, late_limit_hours: int = LATE_LIMIT_HOU
     return readings.where(F.col("stock").isNotNull() & late)
 
 
+def hour_of(moment: Column) -> Column:
+    """The start of a moment's hour, without a time zone on the way: where clocks change, local hours are skipped or repeat."""
+    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+
 def hourly_levels(readings: DataFrame) -> DataFrame:
     """Per product and hour of read_at: lowest, highest and last stock, and the number of readings; each reading is one row."""
-    hour = F.date_trunc("hour", "read_at").cast("timestamp_ntz").alias("hour_start")
-    return readings.groupBy("sku_id", hour).agg(
+    return readings.groupBy("sku_id", hour_of(F.col("read_at")).alias("hour_start")).agg(
         F.min("stock").alias("min_stock"), F.max("stock").alias("max_stock"),
         F.max(F.struct("read_at", "reading_id", "stock")).getField("stock").alias("last_stock"),
         F.count("*").alias("n_readings"))
@@ -194,7 +198,7 @@ def hourly_levels(readings: DataFrame) -> DataFrame:
 def _final_before(readings: DataFrame, late_limit_hours: int = LATE_LIMIT_HOURS):
     """Readings taken before this time belong to hours that no counted reading can join any more."""
     newest = readings.agg(F.max("arrived_at")).scalar()
-    return F.date_trunc("hour", newest - F.expr(f"INTERVAL {int(late_limit_hours)} HOURS")).cast("timestamp_ntz")
+    return hour_of(newest - F.expr(f"INTERVAL {int(late_limit_hours)} HOURS"))
 
 
 def start_hourly_levels_stream(spark: SparkSession, folder: str, store_path: str, checkpoint_path: str,

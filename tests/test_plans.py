@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
+
+import pytest
 
 from restock.operators import model
+from restock.operators.forecasts import future_sales
 from restock.plans import features, forecasts, panels, replenishment
 from restock.plans.models import model_ready_rows
 from restock.sources.tables import read_table
@@ -30,8 +34,34 @@ def test_the_fit_is_one_grouped_pandas_stage(spark, data_root):
     assert plan.count("FlatMapGroupsInPandas") == 1
 
 
-def test_feature_windows_share_one_product_exchange(spark, data_root):
-    plan = plan_of(features.feature_set(spark, os.path.join(data_root, "sf0.001")))
-    window_part = plan[:plan.index("Generate")]
-    assert window_part.count("Exchange") <= 1
-    assert "Window" in window_part
+@pytest.fixture()
+def no_broadcast(spark):
+    """Small test tables are planned like tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def exchanges(df) -> list[str]:
+    """The shuffles that rows pass through, without those of scalar subqueries."""
+    plan = plan_of(df).split("+- == Initial Plan ==")[0]
+    return re.findall(r"Exchange ((?:hash|range)partitioning\([^)]*\))", plan.split("Subqueries")[0])
+
+
+def test_the_dense_panel_is_filled_after_one_shuffle_by_product(spark, data_root, no_broadcast):
+    tables = os.path.join(data_root, "sf0.001")
+    for job in (panels.daily_sales_panel, features.feature_set, features.training_set):
+        plan = plan_of(job(spark, tables))
+        assert "Join" not in plan, job.__name__
+        # One for the daily sums, which are added up before it, and one by product.
+        found = [re.sub(r"#\d+L?", "", keys) for keys in exchanges(job(spark, tables))]
+        assert found == ["hashpartitioning(sku_id, 8)", "hashpartitioning(sku_id, day, 8)"], (job.__name__, found)
+
+
+def test_realised_sales_take_one_row_for_each_end(spark):
+    keys = spark.sql("SELECT 1L AS sku_id, DATE'2024-01-01' AS day")
+    lines = spark.sql("SELECT 1L AS sku_id, TIMESTAMP_NTZ'2024-01-02' AS timestamp, 2L AS qty, 1D AS price")
+    sold = future_sales(keys, lines, [7, 365])
+    plan = sold._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "explode([0,7,365])" in plan
+    assert tuple(sold.first())[2:] == (2, 2)
