@@ -21,22 +21,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def leave_out_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that score as toxic."""
+    """Leave out documents that score as toxic. Null and empty texts have no evidence against them and stay."""
     return docs.where(toxicity.toxicity(jobs.toxicity_model(spark, sf_dir)) < jobs.TOXIC_FROM)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near-duplicates, keep the document with the smallest id."""
+    """Of every group of near-duplicates, keep the document with the smallest id; texts without words, null ones too, are copies of each other."""
     return simhash.keep_one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which every stretch, and so every file, mixes the sources to their weights."""
+    """Put the documents in an order in which every stretch, and so every file, mixes the sources to their weights.
+
+    Every document has a place whatever its text, and a null source is a source of its own.
+    """
     return mixing.mixed(docs, mixing.tempered_weights(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` of every document."""
+    """``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` of every document; null and empty texts have no tokens."""
     encoded = docs.select("doc_id", "source", bpe.encoded(F.col("text"), WordTokenizer.read()).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

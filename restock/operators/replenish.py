@@ -173,3 +173,61 @@ def stock_health(readings: DataFrame, lines: DataFrame, recent_days: int = 14) -
         F.avg((F.col("stock") <= 0).cast("double")).alias("out_of_stock_share"),
         F.avg(((F.col("stock") > 0) & (units <= 0)).cast("double")).alias("idle_share"),
     )
+
+
+def forecast_at_level(level: Column, horizon: int, quantiles: Sequence[float] = QUANTILES) -> Column:
+    """The forecast at any level between the lowest and the highest quantile, on a straight line between its neighbours.
+
+    NULL outside of them, and where a forecast that it needs is NULL.
+    """
+    found = F.when(level == F.lit(quantiles[0]), F.col(pred_col(horizon, quantiles[0])))
+    for low, high in zip(quantiles, quantiles[1:]):
+        below, above = F.col(pred_col(horizon, low)), F.col(pred_col(horizon, high))
+        between = below + (above - below) * (level - F.lit(low)) / F.lit(high - low)
+        found = found.when(level == F.lit(high), above).when((level > F.lit(low)) & (level < F.lit(high)), between)
+    return found
+
+
+def orders_to_level(readings: DataFrame, forecasts: DataFrame, levels: DataFrame, horizon: int = 21,
+                    floor: float = QUANTILES[0]) -> DataFrame:
+    """Units to order of every counted product, whose stock is brought up to the forecast at the product's own level.
+
+    ``levels`` has ``sku_id`` and ``level``, such as 0.9 for a product that is slow to reorder and must
+    not run out. A product is ordered when its latest stock is below the ``floor`` forecast. Of several
+    uploads for a product's latest forecast day, each forecast's largest value counts.
+    """
+    best = F.max(F.struct("read_at", "reading_id", (-F.col("stock")).alias("less")))
+    stock = readings.where(F.col("stock").isNotNull()).groupBy("sku_id").agg((-best["less"]).alias("stock"))
+    names = [pred_col(horizon, q) for q in QUANTILES]
+    per_day = clean_forecasts(forecasts).groupBy("sku_id", "day").agg(*[F.max(name).alias(name) for name in names])
+    latest = per_day.groupBy("sku_id").agg(F.max(F.struct("day", *names)).alias("latest")).select("sku_id", "latest.*")
+    rows = (stock.join(levels, "sku_id", "left").join(latest, "sku_id", "left")
+            .withColumn("target", forecast_at_level(F.col("level"), horizon)))
+    # Interpolation may end a hair above a whole number.
+    units = F.greatest(F.ceil(F.col("target") - F.col("stock") - 1e-6), F.lit(0))
+    short = F.col("stock") < F.col(pred_col(horizon, floor))
+    return rows.select("sku_id", "stock", "level", "target",
+                       F.coalesce(F.when(short, units), F.lit(0)).cast("long").alias("order_quantity"))
+
+
+def stock_turnover(readings: DataFrame, lines: DataFrame) -> DataFrame:
+    """How many days each product's average stock takes to sell, over the dates from its first count to the last count of all.
+
+    A date's stock is that of the last count up to its end, at least 0. A count weighs as many
+    days as pass until the next one, so no day has a row of its own.
+    """
+    counted = readings.where(F.col("stock").isNotNull()).withColumn("day", F.to_date("read_at"))
+    end = counted.agg(F.max("day")).scalar()
+    last = F.max(F.struct("read_at", "reading_id", (-F.col("stock")).alias("less")))
+    daily = counted.groupBy("sku_id", "day").agg(F.greatest(-last["less"], F.lit(0)).alias("stock"))
+    until = F.coalesce(F.lead("day").over(Window.partitionBy("sku_id").orderBy("day")), F.date_add(end, 1))
+    held = (daily.withColumn("days", F.datediff(until, "day")).groupBy("sku_id")
+            .agg(F.min("day").alias("since"), F.sum("days").alias("n_days"), F.sum(F.col("stock") * F.col("days")).alias("stock_days")))
+    sales = (lines.where("sku_id IS NOT NULL AND timestamp IS NOT NULL").groupBy("sku_id", F.to_date("timestamp").alias("day"))
+             .agg(F.sum("qty").alias("units")).where(F.col("day") <= end))
+    sold = (sales.join(held.select("sku_id", "since"), "sku_id").where(F.col("day") >= F.col("since"))
+            .groupBy("sku_id").agg(F.sum("units").alias("units")))
+    units = F.coalesce("units", F.lit(0))
+    return held.join(sold, "sku_id", "left").select(
+        "sku_id", F.col("n_days").cast("long").alias("n_days"), (F.col("stock_days") / F.col("n_days")).alias("avg_stock"),
+        units.cast("long").alias("units"), F.when(units > 0, F.col("stock_days") / units).alias("days_to_sell"))

@@ -42,6 +42,11 @@ def quantile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.quantile_coverage(*_inputs(spark, tables_dir))
 
 
+def model_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortages and leftovers under the uploaded forecasts and under the rule of thumb they replace."""
+    return evaluation.model_vs_baseline(*_inputs(spark, tables_dir))
+
+
 def missed_profit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly revenue and missed profit of Monday 7-day median forecasts."""
     return evaluation.weekly_missed_profit(evaluation.monday_shortfalls(*_inputs(spark, tables_dir)))

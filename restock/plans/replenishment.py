@@ -77,3 +77,9 @@ def stock_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares of products out of stock and stocked but idle."""
     return replenish.stock_health(read_table(spark, tables_dir, "stock_readings"),
                                   read_table(spark, tables_dir, "order_lines"))
+
+
+def stock_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days each product's average stock takes to sell."""
+    return replenish.stock_turnover(read_table(spark, tables_dir, "stock_readings"),
+                                    read_table(spark, tables_dir, "order_lines"))
