@@ -45,3 +45,16 @@ def sorted_array_quantile(sorted_values: Column, n: int, p: float) -> Column:
     lo = sorted_values.getItem(i).cast("double")
     hi = sorted_values.getItem(j).cast("double")
     return lo + (hi - lo) * F.lit(frac)
+
+
+def sparse_quantile(others: Column, n: int, p: float) -> Column:
+    """Exact quantile p of n numbers, linearly interpolated, given only those that aren't 0, ascending."""
+    zeros = F.lit(n) - F.size(others)
+    below = F.size(F.filter(others, lambda value: value < 0))
+
+    def at(place: int) -> Column:
+        value = F.when(F.lit(place) < below, F.get(others, F.lit(place)))
+        return value.when(F.lit(place) < below + zeros, F.lit(0)).otherwise(F.get(others, F.lit(place) - zeros)).cast("double")
+
+    i, j, frac = interpolation_point(n, p)
+    return at(i) + (at(j) - at(i)) * F.lit(frac)

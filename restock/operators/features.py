@@ -8,7 +8,9 @@ All features of all specs go into one projection over one window specification
 single sort and a single window stage for the whole feature set. Exact
 quantiles come from one array of lagged values per column, sliced and sorted
 per window length; this keeps the work in the JVM and avoids the per-row
-aggregation buffers of ``percentile`` over a frame.
+aggregation buffers of ``percentile`` over a frame. Windows of more than
+``LAGGED_DAYS`` days gather only the values that aren't 0, few as most products don't sell
+every day; the zeros between them are counted.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.columns import HORIZONS, WINDOWS, feature_col, quantile_label, target_col
-from restock.functions.expressions import sorted_array_quantile
+from restock.functions.expressions import sorted_array_quantile, sparse_quantile
 
+LAGGED_DAYS = 30
 STAT_FUNCTIONS = ("avg", "quantile")
 
 
@@ -89,11 +92,21 @@ def _lag_arrays(specs: dict[str, FeatureSpec], w) -> dict[str, Column]:
     """One array of the last L values per column (current row first), L = its longest quantile window."""
     longest: dict[str, int] = {}
     for spec in specs.values():
-        if spec.function == "quantile":
+        if spec.function == "quantile" and spec.days <= LAGGED_DAYS:
             longest[spec.column] = max(longest.get(spec.column, 0), int(spec.days))
     return {c: F.array(*[F.lag(c, k).over(w) for k in range(n)]) for c, n in longest.items()}
 
 
+def _not_zero(column: str, frame) -> Column:
+    """The values of a frame that aren't 0, ascending."""
+    return F.array_sort(F.collect_list(F.when(F.col(column) != 0, F.col(column))).over(frame))
+
+
+def _quantile(ordered: Column, n: int, percent: float) -> Column:
+    """A quantile of a window of ``n`` days from its ordered values, without the zeros if it is a long one."""
+    return (sorted_array_quantile if n <= LAGGED_DAYS else sparse_quantile)(ordered, n, percent / 100.0)
+
+
 def _sorted_name(column: str, n: int) -> str:
     return f"__sorted_{column}_{n}"
 
@@ -116,7 +129,8 @@ def feature_columns(specs: Mapping[str, FeatureSpec | tuple], key: str = "sku_id
         if spec.function == "avg":
             value = F.avg(spec.column).over(frame)
         else:
-            value = sorted_array_quantile(F.array_sort(F.slice(lags[spec.column], 1, n)), n, spec.percent / 100.0)
+            ordered = F.array_sort(F.slice(lags[spec.column], 1, n)) if n <= LAGGED_DAYS else _not_zero(spec.column, frame)
+            value = _quantile(ordered, n, spec.percent)
         out.append(F.when(complete, value.cast("double")).alias(name))
     return out
 
@@ -138,7 +152,7 @@ def add_feature_columns(df: DataFrame, specs: Mapping[str, FeatureSpec | tuple],
     lags = _lag_arrays(specs, w)
     lag_names = {c: f"__lags_{c}" for c in lags}
     window_cols = [arr.alias(lag_names[c]) for c, arr in lags.items()]
-    complete_names, sorted_needed = {}, {}
+    complete_names, sorted_needed, gathered = {}, {}, set()
     for name, spec in specs.items():
         n = int(spec.days)
         frame = w.rowsBetween(1 - n, 0)
@@ -148,8 +162,11 @@ def add_feature_columns(df: DataFrame, specs: Mapping[str, FeatureSpec | tuple],
         complete_names[name] = cname
         if spec.function == "avg":
             window_cols.append(F.avg(spec.column).over(frame).cast("double").alias(f"__avg_{name}"))
-        else:
+        elif n <= LAGGED_DAYS:
             sorted_needed[_sorted_name(spec.column, n)] = (spec.column, n)
+        elif _sorted_name(spec.column, n) not in gathered:
+            gathered.add(_sorted_name(spec.column, n))
+            window_cols.append(_not_zero(spec.column, frame).alias(_sorted_name(spec.column, n)))
     if targets:
         window_cols += target_columns(targets, key, order)
     staged = df.select("*", *window_cols)
@@ -168,7 +185,7 @@ def add_feature_columns(df: DataFrame, specs: Mapping[str, FeatureSpec | tuple],
         if spec.function == "avg":
             value = F.col(f"__avg_{name}")
         else:
-            value = sorted_array_quantile(F.col(_sorted_name(spec.column, n)), n, spec.percent / 100.0)
+            value = _quantile(F.col(_sorted_name(spec.column, n)), n, spec.percent)
         finals.append(F.when(F.col(complete_names[name]), value.cast("double")).alias(name))
     target_names = list(targets or {})
     keep = [c for c in staged.columns if not c.startswith("__") and c not in target_names]
