@@ -188,6 +188,19 @@ def forecast_at_level(level: Column, horizon: int, quantiles: Sequence[float] =
     return found
 
 
+def current_stock(readings: DataFrame) -> DataFrame:
+    """``sku_id`` and ``stock`` of each product's latest count (ties: larger reading id, then smaller stock)."""
+    best = F.max(F.struct("read_at", "reading_id", (-F.col("stock")).alias("less")))
+    return readings.where(F.col("stock").isNotNull()).groupBy("sku_id").agg((-best["less"]).alias("stock"))
+
+
+def current_forecasts(forecasts: DataFrame, horizon: int) -> DataFrame:
+    """Each product's forecasts for ``horizon`` on its latest day; of several uploads for that day, the largest values."""
+    names = [pred_col(horizon, q) for q in QUANTILES]
+    per_day = clean_forecasts(forecasts).groupBy("sku_id", "day").agg(*[F.max(name).alias(name) for name in names])
+    return per_day.groupBy("sku_id").agg(F.max(F.struct("day", *names)).alias("latest")).select("sku_id", "latest.*")
+
+
 def orders_to_level(readings: DataFrame, forecasts: DataFrame, levels: DataFrame, horizon: int = 21,
                     floor: float = QUANTILES[0]) -> DataFrame:
     """Units to order of every counted product, whose stock is brought up to the forecast at the product's own level.
@@ -196,12 +209,7 @@ def orders_to_level(readings: DataFrame, forecasts: DataFrame, levels: DataFrame
     not run out. A product is ordered when its latest stock is below the ``floor`` forecast. Of several
     uploads for a product's latest forecast day, each forecast's largest value counts.
     """
-    best = F.max(F.struct("read_at", "reading_id", (-F.col("stock")).alias("less")))
-    stock = readings.where(F.col("stock").isNotNull()).groupBy("sku_id").agg((-best["less"]).alias("stock"))
-    names = [pred_col(horizon, q) for q in QUANTILES]
-    per_day = clean_forecasts(forecasts).groupBy("sku_id", "day").agg(*[F.max(name).alias(name) for name in names])
-    latest = per_day.groupBy("sku_id").agg(F.max(F.struct("day", *names)).alias("latest")).select("sku_id", "latest.*")
-    rows = (stock.join(levels, "sku_id", "left").join(latest, "sku_id", "left")
+    rows = (current_stock(readings).join(levels, "sku_id", "left").join(current_forecasts(forecasts, horizon), "sku_id", "left")
             .withColumn("target", forecast_at_level(F.col("level"), horizon)))
     # Interpolation may end a hair above a whole number.
     units = F.greatest(F.ceil(F.col("target") - F.col("stock") - 1e-6), F.lit(0))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.operators import panel, replenish
+from restock.operators import budget as budget_orders
+from restock.operators import panel, replenish, shortages, stocking_replay
 from restock.plans import loading, models
 from restock.session import work_path
 from restock.sources import snapshots
@@ -83,3 +84,20 @@ def stock_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many days each product's average stock takes to sell."""
     return replenish.stock_turnover(read_table(spark, tables_dir, "stock_readings"),
                                     read_table(spark, tables_dir, "order_lines"))
+
+
+def budgeted_orders(spark: SparkSession, tables_dir: str, budget: float | None = None) -> DataFrame:
+    """Orders at the highest common stocking level that the budget pays for."""
+    return budget_orders.orders_within_budget(*(read_table(spark, tables_dir, name) for name in (
+        "stock_readings", "forecast_upload", "order_lines")), budget)
+
+
+def out_of_stock_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch in which a product was out of stock, and the profit missed in it."""
+    return shortages.out_of_stock_losses(read_table(spark, tables_dir, "stock_readings"),
+                                         read_table(spark, tables_dir, "order_lines"))
+
+
+def stocking_level_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units lost and left lying per product, had weekly purchases followed each forecast quantile."""
+    return stocking_replay.replay_stocking(read_table(spark, tables_dir, "order_lines"))
