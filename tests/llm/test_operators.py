@@ -117,10 +117,28 @@ def test_mix_stays_within_a_block_of_the_weights(spark):
     assert mixing.mix_positions(docs.limit(0), weights).count() == 0
 
 
+@pytest.mark.parametrize("weights", [[1.0, 2.0, 3.5, 0.07], [1.0] * 7 + [5.3, 0.01], [0.01, 1.0, 1.02, 2.04, 3.07, 5.1], [3.0]])
+def test_stretches_dealt_apart_equal_one_schedule(spark, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "DEALT_SLOTS", 50)
+    shares = mixing.source_shares(spark.createDataFrame([(str(i), w) for i, w in enumerate(weights)], "source string, weight double"))
+    whole = {row.id: row.share for row in shares.collect()}
+    total = sum(whole.values())
+    blocks = spark.createDataFrame([(len(weights) - 1, 1500)], "id int, n_blocks long")
+    found = mixing.block_slots(shares, blocks).orderBy("slot").collect()
+    done = dict.fromkeys(whole, 0)
+    for slot, row in enumerate(found):
+        released = [i for i in done if done[i] * total // whole[i] <= slot]
+        deadline, first = min((-(-(done[i] + 1) * total // whole[i]), i) for i in released)
+        assert tuple(row) == (first, done[first], slot) and slot < deadline
+        done[first] += 1
+    assert done[len(weights) - 1] >= 1500
+
+
 @pytest.mark.parametrize("weights, blocks", [({"big": 9.5} | {str(i): 1.0 for i in range(19)}, 1),
                                              ({"big": 350.0} | {str(i): 1.0 for i in range(700)}, 1),
                                              ({"a": 1000.0, "b": 777.7, "rare": 0.09}, 1), ({"alone": 3.0}, 1),
-                                             ({"a": 0.01, "b": 1.0, "c": 1.02, "d": 2.04, "e": 3.07, "f": 5.1}, 2)])
+                                             # A twelfth and a sixth, but for the rounding of binary fractions.
+                                             ({"a": 0.01, "b": 1.0, "c": 1.02, "d": 2.04, "e": 3.07, "f": 5.1}, 1 + 1e-9)])
 def test_mix_follows_exact_weights_of_any_number_of_sources(spark, weights, blocks):
     total = sum(weights.values())
     docs = spark.createDataFrame([(s, int(40_000 * w / total) + 1) for s, w in weights.items()], "source string, n int")
