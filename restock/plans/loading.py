@@ -18,7 +18,7 @@ from restock.session import work_path
 from restock.sources import snapshots
 from restock.sources.csv_files import read_forecasts
 from restock.sources.tables import FORECASTS, read_table
-from restock.streaming import ingest, panel, status, stock
+from restock.streaming import demand, ingest, panel, status, stock
 from restock.streaming.sources import table_files
 
 
@@ -136,3 +136,17 @@ def stock_alerts(spark: SparkSession, tables_dir: str, store: str | None = None)
                                       trigger={"availableNow": True})
     query.awaitTermination()
     return stock.stock_checks(spark, f"{store}/out", alerts_only=True).drop("low_stock")
+
+
+def demand_surge_alerts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the order lines and warn of products that outsell the optimistic forecast of the week after their latest forecast day."""
+    store = store or work_path(spark, "demand_surge_alerts")
+
+    def forecasts() -> DataFrame:
+        upload = read_table(spark, tables_dir, "forecast_upload")
+        per_day = upload.groupBy("sku_id", "day").agg(F.max(nan_to_null("pred_7d_q90")).alias("forecast"))
+        return per_day.groupBy("sku_id").agg(F.max("day").alias("day"), F.max_by("forecast", "day").alias("forecast"))
+
+    folder, pattern = table_files(spark, tables_dir, "order_lines")
+    demand.start_surge_stream(spark, folder, forecasts, store, f"{store}/checkpoint", pattern=pattern).awaitTermination()
+    return demand.alerts_so_far(spark, forecasts(), store)

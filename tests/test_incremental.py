@@ -14,7 +14,7 @@ from restock.functions.columns import forecast_columns
 from restock.plans import loading, quality
 from restock.sources import feed, snapshots
 from restock.sources.tables import ORDER_FEED, ORDER_LINES, ORDER_STATUS, STOCK_READINGS
-from restock.streaming import ingest, panel, status, stock
+from restock.streaming import demand, ingest, panel, status, stock
 from restock.streaming.stores import KeyedTable
 
 
@@ -229,3 +229,23 @@ def test_deduplicated_order_lines_are_stored(spark, scratch):
         stored = snapshots.read_latest(spark, f"{scratch}/distinct")
         assert {(r.sku, r.copies) for r in stored.collect()} == {("Tea", 3), ("tea", 2), (None, 1)}
         assert stored.count() == 3
+
+
+@pytest.mark.parametrize("cuts", [[], [2], [1, 3, 4], [4, 5]])
+def test_surge_alerts_do_not_depend_on_batches(spark, scratch, cuts):
+    # Product 1 passes 5 units only for as long as the return loaded at the same moment is missing, and for good later.
+    rows = [(1, 2, 4), (1, 3, 3), (1, 3, -2), (2, 3, 9), (1, 4, 1), (1, 5, 7), (1, 6, -9)]
+    lines = [(i, ts("2024-01-03"), sku, "p", 1.0, qty, ts(f"2024-01-0{loaded}")) for i, (sku, loaded, qty) in enumerate(rows)]
+    outside = [(90, ts("2024-01-01 23:00"), 1, "p", 1.0, 50, ts("2024-01-02")), (91, ts("2024-01-09"), 2, "p", 1.0, 50, ts("2024-01-02"))]
+    forecasts = spark.createDataFrame([(1, ts("2024-01-01").date(), 5.0), (2, ts("2024-01-01").date(), 9.0), (3, ts("2024-01-01").date(), None)],
+                                      "sku_id long, day date, forecast double")
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    lines = outside + lines
+    for start, end in zip([0, *cuts], [*cuts, len(lines)]):
+        land(spark.createDataFrame(lines[start:end], ORDER_LINES), folder, f"lines-{start}")
+        # Each file is read by a run of its own, which goes on from the checkpoint.
+        demand.start_surge_stream(spark, folder, lambda: forecasts, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    found = rows_of(demand.alerts_so_far(spark, forecasts, f"{scratch}/out"), "sku_id", "alerted_at", "sold")
+    assert found == [(1, ts("2024-01-04"), 6)]
+    assert rows_of(demand.raised_alerts(spark, f"{scratch}/out"), "sku_id", "alerted_at", "sold") == found
