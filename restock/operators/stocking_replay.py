@@ -22,7 +22,8 @@ def weekly_demand(lines: DataFrame) -> DataFrame:
     span = dated.agg(F.struct(F.min("week").alias("first"), F.max("week").alias("last"))).scalar()
     sums = dated.groupBy("sku_id", "week").agg(F.greatest(F.coalesce(F.sum("qty"), F.lit(0)), F.lit(0)).alias("units"))
     number = (F.datediff("week", span["first"]) / 7).cast("int")
-    listed = (sums.groupBy("sku_id").agg(F.sort_array(F.collect_list(F.struct(number.alias("week"), "units"))).alias("w"))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a given number isn't merged for small input
+    listed = (sums.repartition(tasks, "sku_id").groupBy("sku_id").agg(F.sort_array(F.collect_list(F.struct(number.alias("week"), "units"))).alias("w"))
               .withColumn("n", (F.datediff(span["last"], span["first"]) / 7).cast("int") + 1))
     return listed.selectExpr("sku_id", """
         concat(array_repeat(0L, w[0].week), flatten(transform(w, (x, i) ->
