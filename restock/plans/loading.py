@@ -100,7 +100,7 @@ def hourly_stock_levels(spark: SparkSession, tables_dir: str, store: str | None
     """Stream the stock readings into hourly levels: the hours that are final, and those still open so far."""
     store = store or work_path(spark, "hourly_stock_levels")
     folder, pattern = table_files(spark, tables_dir, "stock_readings")
-    query = stock.start_hourly_levels_stream(spark, folder, store, f"{store}/checkpoint", pattern=pattern)
+    query = stock.start_hourly_levels_stream(spark, folder, store, pattern=pattern)
     query.awaitTermination()
     return stock.hourly_levels_so_far(spark, store)
 

@@ -2,9 +2,9 @@
 
 Readings arrive out of order: some hours or days late, some re-sent later with
 the same reading id and values, some repeated exactly. Each job reads the
-readings as a file stream and writes through ``foreachBatch`` into versioned
-stores keyed by batch id, so a restart from the checkpoint neither repeats nor
-loses output.
+readings as a file stream, and a restart from the checkpoint neither repeats nor
+loses output. Hourly levels are windows under a watermark; the other jobs write
+through ``foreachBatch`` into versioned stores keyed by batch id.
 
 De-duplication against everything seen before uses a log of readings
 partitioned by blocks of reading ids: the partition is a function of the id
@@ -14,12 +14,18 @@ compared with only the few recent blocks it touches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from restock.operators.replenish import order_size, runs_low
+from restock.session import ship_package
 from restock.sources.tables import STOCK_READINGS
 from restock.streaming.sources import file_stream, run_trigger
 from restock.streaming.stores import AppendLog, KeyedTable, touched_partitions
@@ -44,7 +50,6 @@ HOURLY_LEVELS = T.StructType([
     T.StructField("max_stock", T.LongType()),
     T.StructField("last_stock", T.LongType()),
     T.StructField("n_readings", T.LongType()),
-    T.StructField("hour_day", T.DateType()),
 ])
 
 STOCK_CHECKS = T.StructType([
@@ -59,6 +64,7 @@ STOCK_CHECKS = T.StructType([
 ])
 
 LATE_LIMIT_HOURS = 48
+ID_BITS = 10  # 1,024 neighbouring reading ids share one row of state
 
 
 def sku_block():
@@ -176,63 +182,75 @@ def latest_stock(spark: SparkSession, store_path: str) -> DataFrame:
     return KeyedTable(spark, f"{store_path}/latest", LATEST_STOCK, "bucket").read().drop("bucket")
 
 
-def counted_readings(readings: DataFrame, late_limit_hours: int = LATE_LIMIT_HOURS) -> DataFrame:
-    """Readings with a count that arrived at most ``late_limit_hours`` after they were taken."""
-    late = F.col("arrived_at") - F.col("read_at") <= F.expr(f"INTERVAL {int(late_limit_hours)} HOURS")
-    return readings.where(F.col("stock").isNotNull() & late)
-
-
-def hour_of(moment: Column) -> Column:
-    """The start of a moment's hour, without a time zone on the way: where clocks change, local hours are skipped or repeat."""
-    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
-
+def clock_micros(moment: Column) -> Column:
+    """A wall-clock moment as microseconds since 1970, without a time zone on the way: where clocks change, local hours are skipped or repeat."""
+    minutes = F.unix_date(F.to_date(moment)).cast("long") * 1440 + F.hour(moment) * 60 + F.minute(moment)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("long")
 
-def hourly_levels(readings: DataFrame) -> DataFrame:
-    """Per product and hour of read_at: lowest, highest and last stock, and the number of readings; each reading is one row."""
-    return readings.groupBy("sku_id", hour_of(F.col("read_at")).alias("hour_start")).agg(
-        F.min("stock").alias("min_stock"), F.max("stock").alias("max_stock"),
-        F.max(F.struct("read_at", "reading_id", "stock")).getField("stock").alias("last_stock"),
-        F.count("*").alias("n_readings"))
 
+def _first_seen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The readings of one group of neighbouring ids that no earlier batch held, each as it first arrived; the state has a bit for each id."""
+    firsts = None
+    for chunk in chunks:
+        rows = chunk if firsts is None else pd.concat([firsts, chunk])
+        firsts = rows.sort_values(["reading_id", "arrived", "stock", "sku_id", "taken"]).drop_duplicates("reading_id")
+    seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(1 << ID_BITS, np.uint8)
+    place = firsts["reading_id"].to_numpy() & ((1 << ID_BITS) - 1)
+    new = seen[place] == 0
+    seen[place] = 1
+    state.update((np.packbits(seen).tobytes(),))
+    yield firsts.loc[new, ["reading_id", "sku_id", "taken", "stock"]]
 
-def _final_before(readings: DataFrame, late_limit_hours: int = LATE_LIMIT_HOURS):
-    """Readings taken before this time belong to hours that no counted reading can join any more."""
-    newest = readings.agg(F.max("arrived_at")).scalar()
-    return hour_of(newest - F.expr(f"INTERVAL {int(late_limit_hours)} HOURS"))
 
-
-def start_hourly_levels_stream(spark: SparkSession, folder: str, store_path: str, checkpoint_path: str,
-                               pattern: str | None = None, late_limit_hours: int = LATE_LIMIT_HOURS,
-                               max_files_per_trigger: int | None = None,
+def start_hourly_levels_stream(spark: SparkSession, folder: str, store_path: str, pattern: str | None = None,
+                               late_limit_hours: int = LATE_LIMIT_HOURS, max_files_per_trigger: int | None = None,
                                trigger: dict | None = None) -> StreamingQuery:
     """Append each hour's levels per product once the hour is final.
 
-    Readings more than ``late_limit_hours`` late are dropped, and each reading counts
-    once, as it first arrived. As readings come in order of arrival, an hour is final
-    when one has arrived that long after its end.
+    Readings without a count or more than ``late_limit_hours`` late are dropped, and each
+    reading counts once, as it first arrived. Spark's state holds one bit for each reading
+    seen and the levels of the hours still open, so a batch touches only the ids and hours
+    of its own readings. An hour is final when a reading has been taken
+    ``late_limit_hours`` after its end. Readings must come in order of arrival, and none
+    may be dated after its arrival: it would close hours too early.
     """
-    seen = AppendLog(spark, f"{store_path}/seen", READINGS_LOG, "id_block")
-    log = AppendLog(spark, f"{store_path}/final", HOURLY_LEVELS, "hour_day")
+    ship_package(spark)
+    limit = f"{int(late_limit_hours)} hours"
+    in_time = F.col("arrived_at") - F.col("read_at") <= F.expr(f"INTERVAL {limit}")
+    counted = (_readings_stream(spark, folder, pattern, max_files_per_trigger).where(F.col("stock").isNotNull() & in_time)
+               .select("reading_id", "sku_id", "stock", clock_micros(F.col("read_at")).alias("taken"),
+                       clock_micros(F.col("arrived_at")).alias("arrived"), F.shiftright("reading_id", ID_BITS).alias("id_group")))
+    firsts = counted.groupBy("id_group").applyInPandasWithState(
+        _first_seen, "reading_id long, sku_id long, taken long, stock long", "seen binary", "append", GroupStateTimeout.NoTimeout)
+    levels = (firsts.withColumn("moment", F.timestamp_micros("taken")).withWatermark("moment", limit)
+              .groupBy("sku_id", F.window("moment", "1 hour"))
+              .agg(F.min("stock").alias("min_stock"), F.max("stock").alias("max_stock"),
+                   F.max_by("stock", F.struct("taken", "reading_id")).alias("last_stock"), F.count("*").alias("n_readings")))
+    return (levels.select("sku_id", _hour_start("window"), "min_stock", "max_stock", "last_stock", "n_readings")
+            .writeStream.format("parquet").outputMode("append").option("path", f"{store_path}/final")
+            .option("checkpointLocation", f"{store_path}/checkpoint").trigger(**run_trigger(trigger)).start())
+
+
+def _hour_start(window: str) -> Column:
+    """The wall-clock start of an hourly window."""
+    hours = (F.unix_seconds(F.col(f"{window}.start")) / 3600).cast("int")
+    return (F.expr("TIMESTAMP_NTZ'1970-01-01'") + F.make_dt_interval(hours=hours)).alias("hour_start")
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        new_readings(counted_readings(df, late_limit_hours), seen, batch_id).unpersist()
-        before, now = seen.read(before_batch=batch_id), seen.read(before_batch=batch_id + 1)
-        newly_final = now.where((F.col("read_at") < _final_before(now, late_limit_hours))
-                                & F.coalesce(F.col("read_at") >= _final_before(before, late_limit_hours), F.lit(True)))
-        log.write(hourly_levels(newly_final).withColumn("hour_day", F.to_date("hour_start")), batch_id)
 
-    return (_readings_stream(spark, folder, pattern, max_files_per_trigger).writeStream.foreachBatch(handle)
-            .option("checkpointLocation", checkpoint_path).trigger(**run_trigger(trigger)).start())
+def final_hourly_levels(spark: SparkSession, store_path: str) -> DataFrame:
+    return spark.read.schema(HOURLY_LEVELS).parquet(f"{store_path}/final")
 
 
-def final_hourly_levels(spark: SparkSession, store_path: str) -> DataFrame:
-    return AppendLog(spark, f"{store_path}/final", HOURLY_LEVELS, "hour_day").read().drop("hour_day")
+def open_hourly_levels(spark: SparkSession, store_path: str) -> DataFrame:
+    """The hours that late readings can still join, as far as their readings have arrived: what the stream's state holds."""
+    state = spark.read.format("statestore").load(f"{store_path}/checkpoint")
+    return state.select("key.sku_id", _hour_start("key.window"), F.col("value.min").alias("min_stock"), F.col("value.max").alias("max_stock"),
+                        F.col("value.valueWithExtremumOrdering").alias("last_stock"), F.col("value.count").alias("n_readings"))
 
 
 def hourly_levels_so_far(spark: SparkSession, store_path: str) -> DataFrame:
-    """The final hours, and those still open as far as their readings have arrived."""
-    seen = AppendLog(spark, f"{store_path}/seen", READINGS_LOG, "id_block").read()
-    return final_hourly_levels(spark, store_path).union(hourly_levels(seen.where(F.col("read_at") >= _final_before(seen))))
+    """The final hours and the open ones."""
+    return final_hourly_levels(spark, store_path).union(open_hourly_levels(spark, store_path))
 
 
 def start_stock_monitor(spark: SparkSession, folder: str, forecasts_source, out_path: str, checkpoint_path: str,

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from restock.functions.columns import model_inputs
 from restock.operators import evaluation, model, replenish
-from restock.plans import models
+from restock.plans import loading, models
 from restock.sources import snapshots
 from restock.sources.tables import FORECASTS, ORDER_LINES, STOCK_READINGS
-from restock.streaming.stock import hourly_levels
 
 START = dt.datetime(2024, 1, 1, 12)
 
@@ -75,12 +74,13 @@ def test_inputs_are_matched_by_name_and_must_be_there(spark):
     assert "price" in model_inputs()
 
 
-def test_hours_stay_apart_where_clocks_change(spark):
-    readings = spark.createDataFrame([(i, 1, dt.datetime(2024, 3, 10, 2 + i, 30), START, i) for i in (0, 1)], STOCK_READINGS)
+def test_hours_stay_apart_where_clocks_change(spark, scratch):
+    taken = [dt.datetime(2024, 3, 10, 2 + i, 30) for i in (0, 1)]
+    spark.createDataFrame([(i, 1, at, at, i) for i, at in enumerate(taken)], STOCK_READINGS).write.parquet(f"{scratch}/stock_readings.parquet")
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        found = hourly_levels(readings).select(F.col("hour_start").cast("string"), "last_stock").collect()
+        found = loading.hourly_stock_levels(spark, scratch, f"{scratch}/levels").select(F.col("hour_start").cast("string"), "last_stock").collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert sorted(tuple(row) for row in found) == [("2024-03-10 02:00:00", 0), ("2024-03-10 03:00:00", 1)]

@@ -106,6 +106,40 @@ def test_hourly_levels_drop_readings_over_two_days_late(spark, scratch):
         (ts("2024-03-01 10:00"), 2, 5, 2, 2), (ts("2024-03-05 09:00"), 8, 8, 8, 1)]
 
 
+def test_hourly_levels_resume_and_append_each_hour_once(spark, scratch):
+    landing, store = os.path.join(scratch, "landing"), os.path.join(scratch, "store")
+    os.makedirs(landing)
+    batches = [
+        [(1, 7, ts("2024-03-01 10:05"), ts("2024-03-01 10:06"), 5), (2, 7, ts("2024-03-01 10:40"), ts("2024-03-01 10:41"), 2)],
+        # Reading 1 is re-sent under another hour and count; reading 3 is late but in time for an hour still open.
+        [(1, 7, ts("2024-03-01 12:05"), ts("2024-03-02 08:00"), 99), (3, 7, ts("2024-03-01 10:50"), ts("2024-03-03 09:00"), 0)],
+        [(4, 7, ts("2024-03-04 09:00"), ts("2024-03-04 09:01"), 8), (5000, 8, ts("2024-03-04 09:30"), ts("2024-03-04 09:31"), -1)],
+        [(2, 7, ts("2024-03-04 09:10"), ts("2024-03-04 10:00"), 1), (5, 7, ts("2024-03-04 09:20"), ts("2024-03-04 10:00"), 6)],
+    ]
+    final = []
+    for number, rows in enumerate(batches):
+        land(readings_df(spark, rows), landing, f"r{number}")
+        stock.start_hourly_levels_stream(spark, landing, store).awaitTermination()
+        final.append(stock.final_hourly_levels(spark, store).count())
+    assert final == [0, 0, 1, 1]
+    out = stock.hourly_levels_so_far(spark, store)
+    assert rows_of(out, "sku_id", "hour_start", "min_stock", "max_stock", "last_stock", "n_readings") == [
+        (7, ts("2024-03-01 10:00"), 0, 5, 0, 3), (7, ts("2024-03-04 09:00"), 6, 8, 6, 2), (8, ts("2024-03-04 09:00"), -1, -1, -1, 1)]
+
+
+def test_stock_alerts_are_raised_once_across_restarts(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    forecasts = spark.createDataFrame([(7, 4.0)], "sku_id long, pred_7d_q10 double")
+    batches = [[(1, 7, ts("2024-03-01 10:05"), ts("2024-03-01 10:06"), 3), (2, 7, ts("2024-03-01 11:00"), ts("2024-03-01 11:01"), 5)],
+               [(1, 7, ts("2024-03-01 10:05"), ts("2024-03-02 08:00"), 3), (3, 7, ts("2024-03-02 11:00"), ts("2024-03-02 11:01"), 4)]]
+    for number, rows in enumerate(batches):
+        land(readings_df(spark, rows), landing, f"r{number}")
+        stock.start_stock_monitor(spark, landing, lambda: forecasts, out, f"{out}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    assert rows_of(stock.stock_checks(spark, out, alerts_only=True), "reading_id", "order_quantity") == [(1, 1), (3, 0)]
+    assert stock.stock_checks(spark, out).count() == 3
+
+
 def test_status_merge_keeps_newest_and_is_idempotent(spark, scratch):
     path = os.path.join(scratch, "status")
     newer = spark.createDataFrame([(1, 5, ts("2024-03-02 10:00")), (2, 1, ts("2024-03-01 09:00"))], ORDER_STATUS)
