@@ -70,7 +70,7 @@ def lowest_bound(cuts: np.ndarray, best: float, reach: float = 1e3) -> tuple[flo
     x = np.append(np.zeros(k), heights.max() + 1.0)
     goal = np.eye(k + 1)[k]
     push, path = 1.0, []
-    while len(b) / push > max(CLOSE_ENOUGH * best, ZERO_LOSS) / unit / 10:
+    while True:
         for _ in range(50):
             slack = b - A @ x
             gradient = push * goal + A.T @ (1 / slack)
@@ -82,8 +82,11 @@ def lowest_bound(cuts: np.ndarray, best: float, reach: float = 1e3) -> tuple[flo
             if decrease < 1e-6:
                 break
         path.append(x[:k].copy())
+        above = 1.1 * len(b) / push  # how far the level can be above the planes' lowest point
+        if above <= max(CLOSE_ENOUGH * best, ZERO_LOSS) / unit / 8:
+            break
         push *= 8
-    bound = x[k] - 2 * len(b) / (push / 8)
+    bound = x[k] - above
     return bound * unit, path
 
 
