@@ -31,6 +31,7 @@ from restock.functions.expressions import nan_to_null
 from restock.operators.calendar import explode_days, observed_calendar, span_bounds
 
 PANEL_COLUMNS = ["day", "sku_id", "sku", "price", "qty"]
+ROWS_PER_PART = 2_000_000
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -177,26 +178,39 @@ def daily_sums_by_price(lines: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("qty"), F.lit(0)).cast("long").alias("qty")))
 
 
-def training_panel(lines: DataFrame) -> DataFrame:
+def training_panel(lines: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Panel with one copy of every product-day row per catalog entry of the product.
 
     Days with several (name, price) sums keep one row per sum; days without sales get
     one row with qty 0. Every row is then repeated per catalog entry, filling a
     missing name or price from the entry. With one entry per product this is a
     plain product-by-day panel.
+
+    A product sold at many prices makes far more rows than it has lines. Its catalog is split
+    into parts that make about ``rows_per_part`` rows each, and the parts go to different tasks.
     """
     sums = daily_sums_by_price(lines)
-    lo, hi = span_bounds(sums)
-    grid = spread_products(sums.select("sku_id").distinct()).select("sku_id", explode_days(lo, hi))
-    rows = grid.join(sums, ["sku_id", "day"], "left")
-    catalog = (clean_lines(lines).select("sku_id", F.col("sku").alias("c_sku"), F.col("price").alias("c_price"))
-               .distinct())
-    fanned = rows.join(catalog, "sku_id", "inner")
-    return fanned.select(
+    daily = sums.groupBy("sku_id", "day").agg(F.sum("qty").alias("qty"), F.collect_list(F.struct("sku", "price", "qty")).alias("sold"))
+    lo, hi = span_bounds(dated_lines(lines).select("day"))
+    days = F.datediff(hi, lo) + 1
+    catalog = (clean_lines(lines).where(F.col("sku_id").isNotNull())
+               .groupBy("sku_id", F.col("sku").alias("c_sku"), F.col("price").alias("c_price")).agg(F.count("*").alias("n_lines")))
+    # An entry has at most one sum for each of its lines and days.
+    rows = days + F.sum(F.least("n_lines", days))
+    parts = catalog.groupBy("sku_id").agg(
+        F.least(F.ceil(F.count("*") * rows / rows_per_part), F.count("*")).cast("int").alias("parts"))
+    entries = catalog.join(parts, "sku_id").select("sku_id", "c_sku", "c_price", F.pmod(F.hash("c_sku", "c_price"), "parts").alias("part"))
+    # An explicit number of partitions, as adaptive execution would squeeze the days and all their copies into few tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filled = (dense_panel(daily).join(parts, "sku_id")
+              .select("day", "sku_id", "sold", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+              .repartition(tasks, "sku_id", "part"))
+    copies = filled.join(entries, ["sku_id", "part"]).select("day", "sku_id", "c_sku", "c_price", F.explode_outer("sold").alias("sold"))
+    return copies.select(
         "day", "sku_id",
-        F.coalesce("sku", "c_sku").alias("sku"),
-        F.coalesce("price", "c_price").alias("price"),
-        F.coalesce(F.col("qty"), F.lit(0)).cast("long").alias("qty"),
+        F.coalesce("sold.sku", "c_sku").alias("sku"),
+        F.coalesce("sold.price", "c_price").alias("price"),
+        F.coalesce("sold.qty", F.lit(0)).cast("long").alias("qty"),
     )
 
 

@@ -6,8 +6,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from restock.operators import model
+from restock.operators import model, panel
 from restock.operators.forecasts import future_sales
 from restock.plans import features, forecasts, panels, replenishment
 from restock.plans.models import model_ready_rows
@@ -65,3 +66,15 @@ def test_realised_sales_take_one_row_for_each_end(spark):
     plan = sold._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "explode([0,7,365])" in plan
     assert tuple(sold.first())[2:] == (2, 2)
+
+
+def test_copies_of_a_best_seller_are_made_in_many_tasks(spark, no_broadcast):
+    # Product 1 is sold at 40 prices, the others at one each.
+    lines = spark.range(400).selectExpr(
+        "id AS order_id", "TIMESTAMP_NTZ'2024-01-01' + make_dt_interval(int(id % 50)) AS timestamp", "IF(id < 360, 1, id) AS sku_id",
+        "'Tea' AS sku", "IF(id < 360, id % 40, 1) + 0.5D AS price", "1L AS qty", "TIMESTAMP_NTZ'2024-03-01' AS loaded_at")
+    split, whole = panel.training_panel(lines, rows_per_part=1000), panel.training_panel(lines)
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+    tasks = [rows.where("sku_id = 1").groupBy(F.spark_partition_id()).count().collect() for rows in (split, whole)]
+    assert len(tasks[0]) >= 6 and len(tasks[1]) == 1
+    assert sum(row["count"] for row in tasks[0]) == 200 * 40  # 200 pairs of a day and a price were sold
