@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from restock.operators.replay import weekly_origin_forecasts
+from restock.operators.replay import forecasts_at_origins, weekly_origin_forecasts
 from restock.session import ensure_checkpoint_dir
 
 START = dt.datetime(2024, 1, 1)
@@ -49,3 +49,16 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         ensure_checkpoint_dir(Session)
+
+
+def test_origins_of_one_product_see_only_what_was_loaded():
+    days, loaded, qty = np.array([100, 110, 130, 140]), np.array([100, 150, 130, 141]), np.array([2.0, 5.0, 3.0, 1.0])
+    found = {row[0]: row[1:] for row in forecasts_at_origins(days, loaded, qty, dict.fromkeys(range(101, 165, 7), 100), 160)}
+    assert list(found) == [143, 150, 157]
+    for origin, forecasts in found.items():
+        units = np.zeros(origin - 99)
+        np.add.at(units, days[loaded <= origin] - 100, qty[loaded <= origin])
+        rows = range(20, origin - 21 - 100 + 1)
+        expected = [units[-h:].sum() + np.quantile([units[r + 1:r + 1 + h].sum() - units[r + 1 - h:r + 1].sum() for r in rows], q)
+                    for q in (0.1, 0.5, 0.9) for h in (7, 14, 21)]
+        assert np.allclose(forecasts, expected)
