@@ -8,7 +8,7 @@ over the whole text and over its two most telling words, so that an insult in a
 Many ordinary words hold a telling one by chance, so long texts are allowed what as many ordinary
 words would yield beyond a text of usual length.
 
-Counts cover every labelled document up to a documented number. What scoring needs of them is
+Counts cover every labelled document. What scoring needs of them is
 one log-ratio for each letter sequence, found by a 64-bit hash, so the model grows with the
 distinct sequences of those texts: by twelve bytes for each.
 """
@@ -16,7 +16,7 @@ distinct sequences of those texts: by twelve bytes for each.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from heapq import nlargest
 from uuid import uuid4
@@ -33,7 +33,6 @@ from restock.session import cut_lineage, ship_package
 ORDER = 5
 DISCOUNT = 0.75
 START, END = "<", ">"
-LABELLED_DOCUMENTS = 200_000
 ROWS_AT_ONCE = 200
 # Odd numbers that make a sequence's hash of its letters.
 MULTIPLIERS = np.random.default_rng(42).integers(1 << 62, size=ORDER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -204,45 +203,77 @@ def _evidence(ratios: SequenceRatios):
     return measured
 
 
-def fit_weights(evidence: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
-    """Logistic regression with an intercept, last, lightly held towards zero."""
-    spread = np.append(np.where(evidence.std(axis=0) > 0, evidence.std(axis=0), 1), 1)
-    inputs = np.column_stack([evidence, np.ones(len(evidence))]) / spread
-    weights = np.zeros(len(spread))
-    for _ in range(steps):
+def _summed(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    """The sum over all ``rows`` of what ``measure`` makes of their evidence and labels, ``width`` numbers."""
+
+    def add_up(batches):
+        total = np.zeros(width)
+        for batch in batches:
+            total += measure(batch["evidence"].flatten().to_numpy().reshape(-1, 3), batch["toxic"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], names=["sums"])
+
+    parts = rows.select("evidence", "toxic").mapInArrow(add_up, "sums array<double>")
+    return np.array(parts.agg(*[F.sum(F.get("sums", F.lit(i))) for i in range(width)]).first(), dtype=float)
+
+
+def fit_weights(rows: DataFrame, allowance: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Logistic regression of ``toxic`` on ``evidence`` with an intercept, last, lightly held towards zero.
+
+    Each step adds up the slope and curvature over all rows, and only these sums reach Spark's driver.
+    """
+
+    def moments(evidence: np.ndarray, _: np.ndarray) -> np.ndarray:
+        inputs = allowed_for(evidence, allowance)
+        return np.concatenate([[len(inputs)], inputs.sum(axis=0), (inputs ** 2).sum(axis=0)])
+
+    n, *sums = _summed(rows, moments, 5)
+    mean, square = np.array(sums).reshape(2, 2) / n
+    variance = square - mean ** 2
+    spread = np.append(np.where(variance > 1e-12 * square, np.sqrt(np.maximum(variance, 0)), 1), 1)
+    weights = np.zeros(3)
+
+    def slope_and_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        inputs = np.column_stack([allowed_for(evidence, allowance), np.ones(len(evidence))]) / spread
         chance = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (labels - chance) - 0.1 * weights
-        curve = (inputs * (chance * (1 - chance))[:, None]).T @ inputs + 0.1 * np.eye(len(weights))
-        weights += np.clip(np.linalg.solve(curve, slope), -2, 2)
+        return np.concatenate([inputs.T @ (labels - chance), ((inputs * (chance * (1 - chance))[:, None]).T @ inputs).ravel()])
+
+    for _ in range(steps):
+        found = _summed(rows, slope_and_curve, 12)
+        move = np.clip(np.linalg.solve(found[3:].reshape(3, 3) + 0.1 * np.eye(3), found[:3] - 0.1 * weights), -2, 2)
+        weights = weights + move
+        if np.abs(move).max() < 1e-9:
+            break
     return weights / spread
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_documents: int = LABELLED_DOCUMENTS,
-                 sample_rows: int = 10_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_documents: int | None = None,
+                 sample_rows: int | None = None) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks as toxic (1) or ordinary (0).
 
-    Letter sequences are counted over the labelled documents, over ``labelled_documents`` of them
-    at most, chosen by a hash of their ids; the weights of the evidence are fitted on
-    ``sample_rows`` of these. Only ids and labels are sent around, never texts. Null texts, ids
-    and labels teach nothing; an id labelled both ways counts as toxic. With one class only, every
-    document gets that class; without labels, none is toxic.
+    Letter sequences are counted over all labelled documents, and the weights of the evidence are
+    fitted on all of them. A caller may limit either to a number of documents, chosen by a hash of
+    their ids. Null texts, ids and labels teach nothing; an id labelled both ways counts as toxic.
+    With one class only, every document gets that class; without labels, none is toxic.
     """
     ship_package(docs.sparkSession)
-    marked = cut_lineage(labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-                         .orderBy(F.xxhash64("doc_id")).limit(labelled_documents))
+
+    def limited(marked: DataFrame, most: int | None) -> DataFrame:
+        return marked if most is None else marked.orderBy(F.xxhash64("doc_id")).limit(most)
+
+    marked = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marked = cut_lineage(limited(marked, labelled_documents))
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
-    words = cut_lineage(word_counts(texts.join(F.broadcast(marked), "doc_id")))
+    words = cut_lineage(word_counts(texts.join(marked, "doc_id")))
     table = log_ratios(words).toPandas()
     ratios = SequenceRatios(table["sequence"], table["ratio"])
-    few = F.broadcast(marked.orderBy(F.xxhash64("doc_id")).limit(sample_rows))
-    sample = texts.join(few, "doc_id").select(_evidence(ratios)("text").alias("evidence"), "toxic").toPandas()
-    seen = sample["toxic"].to_numpy(dtype=float)
-    if len(np.unique(seen)) < 2:
-        return ToxicityModel(ratios, np.array([0.0, 0.0, 30.0 if seen.any() else -30.0]), np.zeros(1))
-    evidence = np.stack(sample["evidence"])
+    measured = cut_lineage(texts.join(limited(marked, sample_rows), "doc_id")
+                           .select(_evidence(ratios)("text").alias("evidence"), F.col("toxic").cast("double").alias("toxic")))
+    seen = measured.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.median(F.get("evidence", F.lit(2))).alias("words")).first()
+    if not seen.n or seen.toxic in (0, seen.n):
+        return ToxicityModel(ratios, np.array([0.0, 0.0, 30.0 if seen.toxic else -30.0]), np.zeros(1))
     chance = strongest_by_chance(words, ratios)
-    allowance = np.maximum(chance - _at_length(chance, np.median(evidence[:, 2])), 0)
-    return ToxicityModel(ratios, fit_weights(allowed_for(evidence, allowance), seen), allowance)
+    allowance = np.maximum(chance - _at_length(chance, np.array(seen.words)), 0)
+    return ToxicityModel(ratios, fit_weights(measured, allowance), allowance)
 
 
 def toxicity(model: ToxicityModel) -> Column:

@@ -314,6 +314,15 @@ def test_word_evidence_equals_kneser_ney_by_definition(spark):
     assert toxicity.word_evidence(asked, ratios) == pytest.approx(expected, abs=1e-4)
 
 
+def test_every_labelled_document_teaches_toxicity(spark):
+    # Only the last documents by the hash of their ids hold the insult, a made-up word.
+    last = [row.id for row in spark.range(10_150).orderBy(F.xxhash64("id").desc()).limit(150).collect()]
+    docs = spark.range(10_150).select(F.col("id").alias("doc_id"), F.col("id").isin(last).cast("int").alias("label"))
+    docs = docs.withColumn("text", F.when(F.col("label") == 1, "you grubnak there").otherwise("a fine day there")).cache()
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", F.col("label").alias("toxic")))
+    assert docs.where((toxicity.toxicity(model) >= 0.3) != (F.col("label") == 1)).count() == 0
+
+
 def test_labelled_documents_are_limited(spark):
     docs = documents(spark, [(i, "".join(chr(0x4e00 + 20 * i + j) for j in range(20))) for i in range(60)])
     labels = spark.range(60).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
