@@ -249,14 +249,19 @@ def sold_units_panel(lines: DataFrame, status: DataFrame,
     """
     calendar = observed_calendar(lines)
     lo, hi = span_bounds(calendar)
+    by_day = Window.partitionBy("sku_id").orderBy("day")
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Catalog entries meet the product's days with sales; only then does each of these add the days up to the next one.
+    sold = sold_units(lines, status, sold_statuses).repartition(tasks, "sku_id").select(
+        "sku_id", F.col("day").alias("_sold_on"), "sold_qty",
+        F.when(F.row_number().over(by_day) > 1, F.col("day")).alias("_from"), F.date_sub(F.lead("day").over(by_day), 1).alias("_to"))
+    spans = sku_catalog(lines).repartition(tasks, "sku_id").join(sold, "sku_id", "left")
     # The observed calendar has at most one row per day of the history: safe to broadcast.
-    grid = (spread_products(sku_catalog(lines)).select("sku_id", "sku", "price", explode_days(lo, hi))
-            .join(F.broadcast(calendar), "day", "left_semi"))
-    sold = sold_units(lines, status, sold_statuses)
-    panel = grid.join(sold, ["sku_id", "day"], "left")
+    panel = (spans.select("sku_id", "sku", "price", "_sold_on", "sold_qty", explode_days(F.coalesce("_from", lo), F.coalesce("_to", hi)))
+             .join(F.broadcast(calendar), "day", "left_semi"))
     return panel.select(
         F.date_format("day", "yyyy-MM-dd").alias("day"), "sku_id", "sku", "price",
-        F.coalesce(F.col("sold_qty"), F.lit(0)).cast("long").alias("qty"),
+        F.coalesce(F.when(F.col("day") == F.col("_sold_on"), F.col("sold_qty")), F.lit(0)).cast("long").alias("qty"),
     )
 
 
