@@ -8,9 +8,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from restock.functions.columns import HORIZONS, QUANTILES, model_inputs
 from restock.operators import model, panel
 from restock.operators.forecasts import future_sales
-from restock.plans import features, forecasts, panels, replenishment
+from restock.plans import features, forecasts, models, panels, replenishment
 from restock.plans.models import model_ready_rows
 from restock.sources.tables import read_table
 
@@ -78,3 +79,33 @@ def test_copies_of_a_best_seller_are_made_in_many_tasks(spark, no_broadcast):
     tasks = [rows.where("sku_id = 1").groupBy(F.spark_partition_id()).count().collect() for rows in (split, whole)]
     assert len(tasks[0]) >= 6 and len(tasks[1]) == 1
     assert sum(row["count"] for row in tasks[0]) == 200 * 40  # 200 pairs of a day and a price were sold
+
+
+def test_features_of_whole_numbers_cost_the_same_for_any_window(spark, data_root):
+    plan = plan_of(features.training_set(spark, os.path.join(data_root, "sf0.001")))
+    # A frame of several rows would be added up again for every row.
+    assert "lag(" in plan and not re.search(r"RowFrame, -\d+, currentrow", plan)
+
+
+def test_scoring_compiles_to_functions_that_the_jvm_optimises(spark, capsys):
+    rows = spark.range(5).selectExpr("id AS sku_id", "DATE'2024-01-01' AS day", *[f"double(id) AS {name}" for name in model_inputs()])
+    weights = [(1, h, q, 0.5, [1.0] * 14, model_inputs(), 1, 0.0, True) for h in HORIZONS for q in QUANTILES]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        model.predict(rows, spark.createDataFrame(weights, model.coefficient_schema())).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # longer ones stay interpreted
+
+
+def test_training_stores_models_but_not_the_rows_they_are_fitted_on(spark, data_root, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(models, "cut_lineage", lambda df: stored.append(df.columns) or df)
+    models.train(read_table(spark, os.path.join(data_root, "sf0.001"), "order_lines"), str(tmp_path / "model"))
+    assert stored and all("coef" in columns for columns in stored)
+
+
+def test_sold_units_are_spread_over_the_calendar_after_the_last_shuffle(spark, data_root, no_broadcast):
+    plan = plan_of(panels.sold_units_panel(spark, os.path.join(data_root, "sf0.001")))
+    assert "Exchange hashpartitioning" not in plan.split("Generate explode")[0]
