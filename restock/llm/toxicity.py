@@ -34,6 +34,7 @@ ORDER = 5
 DISCOUNT = 0.75
 START, END = "<", ">"
 ROWS_AT_ONCE = 200
+BITS_FOR_A_LABEL = 16
 # Odd numbers that make a sequence's hash of its letters.
 MULTIPLIERS = np.random.default_rng(42).integers(1 << 62, size=ORDER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -246,6 +247,21 @@ def fit_weights(rows: DataFrame, allowance: np.ndarray, steps: int = 50) -> np.n
     return weights / spread
 
 
+def leave_out_unlabelled(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without most of those whose ``doc_id`` isn't in ``marked``; every other row stays.
+
+    A row is looked up in a bitmap of hashed ids, two bytes for each of ``marked``, so texts needn't move for it.
+    About 6 % of the rows without a label share a bit with one that has it, and stay too.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(BITS_FOR_A_LABEL * marked.count() + 1)) + 1
+    bitmaps = (marked.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap")))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(place) == F.col("bucket"))
+                     & (F.getbit(byte, (position % 8).cast("int")) == 1), "left_semi")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_documents: int | None = None,
                  sample_rows: int | None = None) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks as toxic (1) or ordinary (0).
@@ -254,6 +270,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_documents: int | N
     fitted on all of them. A caller may limit either to a number of documents, chosen by a hash of
     their ids. Null texts, ids and labels teach nothing; an id labelled both ways counts as toxic.
     With one class only, every document gets that class; without labels, none is toxic.
+
+    Labelled texts are shuffled once, to count their words, and others stay where they are. The
+    evidence is measured before it meets its labels. Labels grow with the documents, so they aren't broadcast.
     """
     ship_package(docs.sparkSession)
 
@@ -263,11 +282,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, labelled_documents: int | N
     marked = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marked = cut_lineage(limited(marked, labelled_documents))
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
-    words = cut_lineage(word_counts(texts.join(marked, "doc_id")))
+    words = cut_lineage(word_counts(leave_out_unlabelled(texts, marked).join(marked.hint("merge"), "doc_id")))
     table = log_ratios(words).toPandas()
     ratios = SequenceRatios(table["sequence"], table["ratio"])
-    measured = cut_lineage(texts.join(limited(marked, sample_rows), "doc_id")
-                           .select(_evidence(ratios)("text").alias("evidence"), F.col("toxic").cast("double").alias("toxic")))
+    chosen = limited(marked, sample_rows)
+    evidence = leave_out_unlabelled(texts, chosen).select("doc_id", _evidence(ratios)("text").alias("evidence"))
+    measured = cut_lineage(evidence.join(chosen.hint("merge"), "doc_id").select("evidence", F.col("toxic").cast("double").alias("toxic")))
     seen = measured.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"), F.median(F.get("evidence", F.lit(2))).alias("words")).first()
     if not seen.n or seen.toxic in (0, seen.n):
         return ToxicityModel(ratios, np.array([0.0, 0.0, 30.0 if seen.toxic else -30.0]), np.zeros(1))

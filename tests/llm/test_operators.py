@@ -314,6 +314,25 @@ def test_word_evidence_equals_kneser_ney_by_definition(spark):
     assert toxicity.word_evidence(asked, ratios) == pytest.approx(expected, abs=1e-4)
 
 
+def test_unlabelled_texts_stay_out_of_the_shuffle(spark):
+    docs = spark.range(20_000).selectExpr("if(id = 7, 5, id) AS doc_id", "'a text' AS text").union(spark.sql("SELECT NULL, 'a text'"))
+    marked = spark.range(0, 20_000, 5).selectExpr("int(id) AS doc_id", "1 AS toxic")
+    kept = toxicity.leave_out_unlabelled(docs, marked)
+    assert kept.where("doc_id % 5 = 0").count() == 4001  # id 5 is there twice
+    assert kept.count() < 4001 + 0.1 * 16_000
+    assert toxicity.leave_out_unlabelled(docs, marked.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_once_to_learn_toxicity(spark, monkeypatch):
+    plans, store = [], toxicity.cut_lineage
+    monkeypatch.setattr(toxicity, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df))
+    docs = spark.range(40).selectExpr("id AS doc_id", "if(id % 2 = 1, 'grubnak you', 'a fine day') AS text")
+    toxicity.fit_toxicity(docs, spark.range(30).selectExpr("id AS doc_id", "int(id % 2) AS toxic"))
+    measured = plans[-1]
+    # Evidence is worked out below the join with the labels, so only numbers are shuffled.
+    assert measured.index("SortMergeJoin") < measured.index("ArrowEvalPython")
+
+
 def test_every_labelled_document_teaches_toxicity(spark):
     # Only the last documents by the hash of their ids hold the insult, a made-up word.
     last = [row.id for row in spark.range(10_150).orderBy(F.xxhash64("id").desc()).limit(150).collect()]
