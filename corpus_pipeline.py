@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source``, ``token_ids`` and ``n_tokens`` of every document; null and empty texts have no tokens."""
-    encoded = docs.select("doc_id", "source", bpe.encoded(F.col("text"), WordTokenizer.read()).alias("token_ids"))
+    encoded = bpe.encoded_rows(docs.select("doc_id", "source", "text"), WordTokenizer.read())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -9,14 +9,15 @@ skipped. Decoding joins the vocabulary's strings.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from restock.llm.tokenizer_file import WORDS, WordTokenizer, byte_letters
 from restock.llm.words import WordCache, kept_cache
@@ -95,9 +96,12 @@ def _encoder(tokenizer: WordTokenizer) -> Callable[[pa.Array], pa.Array]:
 
     def encode(texts: pa.Array) -> pa.Array:
         known = encoder.known()
-        rows = [b"".join(map(known.__getitem__, tokenizer.chunks(text.as_py()))) for text in texts]
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+        # All texts write into one buffer, which the result uses as it is: no second copy of the ids is made.
+        ids, ends = bytearray(), np.zeros(len(texts) + 1, np.int32)
+        for row, text in enumerate(texts, 1):
+            ids += b"".join(map(known.__getitem__, tokenizer.chunks(text.as_py())))
+            ends[row] = len(ids) // 4
+        return pa.ListArray.from_arrays(ends, np.frombuffer(ids, np.int32))
 
     return encode
 
@@ -132,12 +136,36 @@ def encoded(text: Column, tokenizer: WordTokenizer) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return _few_at_once(texts, encode)
+        return encode(texts)
 
     # Several columns may be derived from the ids; marked like this, a text is encoded once for all of them.
     return ids.asNondeterministic()(text)
 
 
+def _encode_rows(tokenizer: WordTokenizer) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from batches with ``text`` to smaller ones that end in ``token_ids`` instead."""
+    encode = _encoder(tokenizer)
+
+    def encode_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.slice(at, ROWS_AT_ONCE)
+                yield some.drop_columns("text").append_column("token_ids", encode(some["text"]))
+
+    return encode_rows
+
+
+def encoded_rows(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
+    """The rows of ``docs`` with ``token_ids``, last, in place of ``text``; ids as in ``encoded``.
+
+    Ids go back to Spark a few rows at a time. The column ``encoded`` has to hold those of a whole batch of texts,
+    in the Python worker and in the executor, which also keeps the texts meanwhile.
+    """
+    ship_package(docs.sparkSession)
+    schema = StructType([field for field in docs.schema if field.name != "text"]).add("token_ids", ArrayType(IntegerType()))
+    return docs.mapInArrow(_encode_rows(tokenizer), schema)
+
+
 def decoded(ids: Column, tokenizer: WordTokenizer) -> Column:
     """The text of token ids: their vocabulary strings, joined by spaces; null ids give a null text.
 

@@ -16,9 +16,10 @@ distinct sequences of those texts: by twelve bytes for each.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from heapq import nlargest
+from itertools import batched
 from uuid import uuid4
 
 import numpy as np
@@ -152,11 +153,11 @@ def word_evidence(words: Sequence[str], ratios: SequenceRatios) -> np.ndarray:
     return np.add.reduceat(np.nan_to_num(found), first)
 
 
-def document_evidence(texts: Sequence[str | None], known: WordCache, ratios: SequenceRatios) -> np.ndarray:
+def document_evidence(texts: Iterable[str | None], known: WordCache, ratios: SequenceRatios) -> np.ndarray:
     """A row for each text: evidence per word over the whole text, that of its two most telling words, and its number of words."""
     rows = []
-    for start in range(0, len(texts), ROWS_AT_ONCE):
-        found = [letter_words(text) for text in texts[start:start + ROWS_AT_ONCE]]
+    for some in batched(texts, ROWS_AT_ONCE):
+        found = [letter_words(text) for text in some]
         kinds = [set(words) for words in found]
         known.learn(set().union(*kinds), lambda words: word_evidence(words, ratios).tolist())
         for words, kind in zip(found, kinds):
@@ -195,11 +196,11 @@ def allowed_for(evidence: np.ndarray, allowance: np.ndarray) -> np.ndarray:
 
 
 def _evidence(ratios: SequenceRatios):
-    known = WordCache(None)
+    key = uuid4().hex
 
     @F.arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
-        return pa.array(list(document_evidence(texts.to_pylist(), known, ratios)), pa.list_(pa.float64()))
+        return pa.array(list(document_evidence((text.as_py() for text in texts), kept_cache(key, None), ratios)), pa.list_(pa.float64()))
 
     return measured
 
@@ -302,7 +303,7 @@ def toxicity(model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        evidence = document_evidence(texts.to_pylist(), kept_cache(key, None), ratios)
+        evidence = document_evidence((text.as_py() for text in texts), kept_cache(key, None), ratios)
         evidence = allowed_for(evidence, allowance)
         return pa.array(1 / (1 + np.exp(-np.clip(evidence @ weights[:2] + weights[2], -500, 500))))
 

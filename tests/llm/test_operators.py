@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -206,6 +208,26 @@ def test_encoding_equals_the_library_and_round_trips(spark):
         assert row.decoded == library.decode(expected, skip_special_tokens=False)
 
 
+def test_encoded_rows_keep_their_columns_and_ids(spark):
+    docs = documents(spark, list(enumerate([*ODD_TEXTS, *map(sentence, range(600))]))).coalesce(1)
+    expected = docs.withColumn("token_ids", bpe.encoded(F.col("text"), WordTokenizer.read())).drop("text")
+    found = bpe.encoded_rows(docs, WordTokenizer.read())
+    assert found.columns == expected.columns
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_encoding_holds_the_ids_of_its_texts_once():
+    encode = bpe._encoder(WordTokenizer.read())
+    texts = pa.array(["one two three four " * 500] * 1000)
+    encode(texts[:1])
+    tracemalloc.start()
+    ids = encode(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids.flatten()) == 2_000_000
+    assert peak < 1.5 * ids.nbytes
+
+
 def test_decoding_passes_over_unknown_ids(spark):
     rows = spark.createDataFrame([(1, [0, 999_999, -5, None, 1]), (2, None), (3, []), (4, [2])], "n int, ids array<int>")
     found = rows.orderBy("n").select(bpe.decoded(F.col("ids"), WordTokenizer.read())).collect()
